@@ -96,8 +96,9 @@ def typed_envelopes(envelopes: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def load_bronze(warehouse: Warehouse, files: DataFrame) -> None:
-    """Append envelopes of files not loaded before to one table per type."""
+def load_bronze(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Append envelopes of files not loaded before to one table per type and
+    return those envelopes (type, snapshot time and raw entities)."""
     new_files = files
     loaded = [
         warehouse.read("bronze", bronze_table(t)).select("source_file")
@@ -118,6 +119,7 @@ def load_bronze(warehouse: Warehouse, files: DataFrame) -> None:
     if not bad.isEmpty():
         log.warning("catalog files rejected: %s", [r.source_file for r in bad.limit(20).collect()])
         warehouse.append(bad, "bronze", REJECTED)
+    return envelopes
 
 
 def bronze_summary(bronze: DataFrame) -> DataFrame:

@@ -84,7 +84,6 @@ def current_rows(history: DataFrame) -> DataFrame:
 class DayResult:
     day: dt.date
     status: str
-    rows: int
 
 
 def apply_day(warehouse: Warehouse, records: DataFrame, day: dt.date) -> DayResult:
@@ -98,32 +97,17 @@ def apply_day(warehouse: Warehouse, records: DataFrame, day: dt.date) -> DayResu
     check = reject_conflicting_snapshots(batch, "load_date", "id", drop_null_keys=False)
     if not check.rejected.isEmpty():
         log.warning("directory day %s rejected: an id has two different records", day)
-        return DayResult(day, "rejected", 0)
+        return DayResult(day, "rejected")
     cleaned = clean_records(check.accepted)
     written = write_history_and_current(
         warehouse, cleaned, HISTORY, CURRENT, "id", partition_by="date_ref_carga"
     )
-    return DayResult(day, "applied" if written else "empty", 0)
+    return DayResult(day, "applied" if written else "empty")
 
 
-def apply_day_late_safe(warehouse: Warehouse, records: DataFrame, day: dt.date) -> DayResult:
-    """Like :func:`apply_day`, but a day older than an id's stored row never
-    overwrites it and a day already in history is not appended again."""
-    batch = records.select(*RECORD_FIELDS).dropDuplicates().withColumn("load_date", F.lit(day))
-    check = reject_conflicting_snapshots(batch, "load_date", "id", drop_null_keys=False)
-    if not check.rejected.isEmpty():
-        return DayResult(day, "rejected", 0)
-    cleaned = clean_records(check.accepted)
-    if cleaned.isEmpty():
-        return DayResult(day, "empty", 0)
-    if warehouse.exists("silver", HISTORY):
-        already = warehouse.read("silver", HISTORY).filter(F.col("date_ref_carga") == F.lit(day))
-        if not already.isEmpty():
-            return DayResult(day, "seen", 0)
-    stored = cleaned.checkpoint(eager=True)
-    warehouse.append(stored, "silver", HISTORY, "date_ref_carga")
-    merge_newer_into(warehouse, stored, "silver", CURRENT, "id", "date_ref_carga", partition_by="date_ref_carga")
-    return DayResult(day, "applied", 0)
+def merge_current(warehouse: Warehouse, current: DataFrame) -> None:
+    """Merge per-id rows into the current table; an older day never wins."""
+    merge_newer_into(warehouse, current, "silver", CURRENT, "id", "date_ref_carga", partition_by="date_ref_carga")
 
 
 # ------------------------------------------------------------------ silver jobs

@@ -116,11 +116,8 @@ def _same_shape(a: T.StructType, b: T.StructType) -> bool:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``df`` in the column order of ``schema``, casting to its types.
-
-    Columns missing from ``df`` read NULL; struct values are widened field by
-    field, so rows written before a nested field was added read it as NULL.
-    """
+    """Select ``df`` in the column order of ``schema``, casting to its types;
+    columns missing from ``df`` read NULL."""
     have = {f.name: f for f in df.schema.fields}
     cols = []
     for f in schema.fields:
@@ -255,6 +252,25 @@ class Warehouse:
             return
         self._write(conform(df, old) if old is not None else df, layer, table, "append", parts, old)
 
+    def overwrite_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | str) -> None:
+        """Replace only the partitions present in ``df``; other partitions stay.
+
+        ``df`` must not read from the partitions it replaces (checkpoint it first).
+        """
+        parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        if not self.exists(layer, table):
+            self._write(df, layer, table, "overwrite", parts, None)
+            return
+        old = self.schema(layer, table)
+        ordered = conform(_ordered(df, parts), old) if old is not None else _ordered(df, parts)
+        (
+            ordered.write.format(self.fmt)
+            .mode("overwrite")
+            .partitionBy(*parts)
+            .option("partitionOverwriteMode", "dynamic")
+            .save(self.path(layer, table))
+        )
+
     def write(
         self,
         df: DataFrame,
