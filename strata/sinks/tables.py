@@ -115,6 +115,9 @@ def register_tables(warehouse: Warehouse) -> DataFrame:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{warehouse.root}/{layer}.db'")
         for table in tables:
             try:
+                name = f"`{layer}`.`{table}`"
+                if spark.catalog.tableExists(f"{layer}.{table}") and _location(spark, name) != _qualified(spark, warehouse.path(layer, table)):
+                    spark.sql(f"DROP TABLE {name}")
                 if not spark.catalog.tableExists(f"{layer}.{table}"):
                     df = warehouse.read(layer, table)
                     parts = warehouse.partition_columns(layer, table)
@@ -133,6 +136,18 @@ def register_tables(warehouse: Warehouse) -> DataFrame:
     return spark.createDataFrame(rows, "database string, table_name string, registered boolean")
 
 
+def _location(spark, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def _qualified(spark, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString()
+
+
 def list_tables(warehouse: Warehouse) -> DataFrame:
     """Registered tables per database, leaving out ``default`` and temporary views."""
     spark = warehouse.spark
