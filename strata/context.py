@@ -61,3 +61,33 @@ def as_date(value: dt.date | str | None) -> dt.date | None:
     if isinstance(value, dt.datetime):
         return value.date()
     return dt.date.fromisoformat(str(value))
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_code(spark: SparkSession, packages: tuple[str, ...] = ("strata",)) -> None:
+    """Make the named top-level packages importable in Python workers.
+
+    Needed where Python code runs on executors (a Python data source, pandas
+    functions): the packages are zipped once per session into the shared
+    checkpoint folder and added with ``SparkContext.addPyFile``.
+    """
+    import importlib
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    key = (id(sc), ",".join(packages))
+    if key in _SHIPPED:
+        return
+    folder = run_folder(spark, "code")
+    target = f"{_local_path(folder)}/{'-'.join(p.strip('_') for p in packages)}.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name in packages:
+            root = Path(importlib.import_module(name).__file__).resolve().parent
+            for path in root.rglob("*"):
+                if path.is_file() and "__pycache__" not in path.parts:
+                    zf.write(path, str(Path(name) / path.relative_to(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

@@ -219,3 +219,36 @@ def silver_species(spark: SparkSession, folder: str) -> DataFrame:
 def silver_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Current vehicles: per id, the row of the newest snapshot listing it."""
     return _silver(spark, folder, "vehicles")
+
+
+# ------------------------------------------------------------------ daily run
+
+def daily_run(warehouse: Warehouse, landed: DataFrame, run_day: dt.date, processed_at: dt.datetime | None) -> DataFrame:
+    """One day of the catalog pipeline over the files landed for it.
+
+    Loads new files into bronze, then refreshes each silver table from the
+    snapshots those files brought; an older snapshot landing late never
+    overwrites a newer row. Returns one row per step with its status.
+    """
+    from strata.plans.runner import run_steps
+
+    state: dict[str, DataFrame] = {}
+
+    def bronze():
+        state["envelopes"] = load_bronze(warehouse, landed)
+
+    def refresh(entity: str):
+        def step():
+            envelopes = state.get("envelopes")
+            if envelopes is None:
+                return
+            touched = envelopes.filter(F.col("type") == F.lit(entity)).select("last_updated").distinct()
+            if touched.isEmpty():
+                return
+            snapshots = warehouse.read("bronze", bronze_table(entity)).join(touched, "last_updated", "left_semi")
+            apply_envelopes(warehouse, snapshots, entity, processed_at)
+
+        return step
+
+    steps = [("bronze", bronze)] + [(f"silver_{e}", refresh(e)) for e in ENTITY_TYPES]
+    return run_steps(warehouse, "catalog", run_day, steps)

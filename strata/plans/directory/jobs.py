@@ -247,11 +247,12 @@ def reconcile_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_json_chunks(records: DataFrame, folder: str, max_records: int = MAX_RECORDS_PER_FILE) -> None:
     """Write records as JSON into one folder per ``load_date``, at most
-    ``max_records`` records per file."""
+    ``max_records`` records per file; other days' folders stay as they are."""
     (
         records.select(*RECORD_FIELDS, "load_date")
         .write.mode("overwrite")
         .partitionBy("load_date")
+        .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records)
         .json(folder)
     )
@@ -323,3 +324,62 @@ def upsert_first_last(spark: SparkSession, folder: str) -> DataFrame:
     merged = upsert_mapped(target, _day_rows(pages, "last"), "id")
     wh.replace(merged, "silver", "brewery_upsert")
     return wh.read("silver", "brewery_upsert").select(*RECORD_FIELDS)
+
+
+# ------------------------------------------------------------------ daily run
+
+def extract_pages(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """Every record of the directory API, pages fetched in parallel on executors."""
+    from strata.context import ship_code
+    from strata.sources.paged_api import PagedApiSource
+
+    ship_code(spark)
+    spark.dataSource.register(PagedApiSource)
+    reader = spark.read.format("paged_api")
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
+def api_total(options: dict[str, str]) -> int:
+    """The record total the API reports on its meta endpoint."""
+    from strata.sources.paged_api import _json_body, load_transport
+
+    meta = _json_body(*load_transport(options).meta(), "meta")
+    return int(meta["total"])
+
+
+def daily_run(spark: SparkSession, warehouse: Warehouse, options: dict[str, str], day: dt.date, landing: str) -> DataFrame:
+    """One day of the directory pipeline.
+
+    Fetch every page, land the records as dated JSON files of at most 1,000
+    records, check the landed total against the API's, clean the day into
+    history and current state, and rebuild the country matrix. Returns one
+    row per step with its status.
+    """
+    from strata.plans.runner import run_steps
+
+    folder = landing.rstrip("/")
+
+    def fetch_and_land():
+        records = extract_pages(spark, options).drop("page").withColumn("load_date", F.lit(day))
+        land_json_chunks(records, folder)
+
+    def reconcile():
+        landed = read_landed_json(spark, folder).filter(F.col("load_date") == F.lit(day))
+        per_count = files_by_record_count(landed.withColumn("__f", F.col("_metadata.file_path")), "__f", F.col("load_date"))
+        expected = spark.createDataFrame([(day, api_total(options))], "load_date date, expected long")
+        assert_landed_totals(per_count, expected)
+
+    def clean():
+        landed = read_landed_json(spark, folder).filter(F.col("load_date") == F.lit(day))
+        result = apply_day(warehouse, landed, day)
+        if result.status == "rejected":
+            raise QualityError(f"directory day {day} rejected: an id has two different records")
+
+    def matrix():
+        current = warehouse.read("silver", CURRENT)
+        warehouse.overwrite(type_matrix_of(current, day), "gold", MATRIX, replace_schema=True)
+
+    steps = [("fetch_and_land", fetch_and_land), ("reconcile", reconcile), ("clean", clean), ("matrix", matrix)]
+    return run_steps(warehouse, "directory", day, steps)
