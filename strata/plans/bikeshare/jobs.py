@@ -75,10 +75,12 @@ def append_new_files(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     table schema; older rows read them as NULL.
     """
     new = bronze_rows(landed)
-    if warehouse.exists("bronze", BRONZE):
-        loaded = warehouse.read("bronze", BRONZE).select("source_file")
-        new = new.join(loaded, "source_file", "left_anti")
-    new = new.checkpoint(eager=True)
+    if not warehouse.exists("bronze", BRONZE):
+        warehouse.append(new, "bronze", BRONZE, partition_by="type", merge_schema=True)
+        return new
+    loaded = warehouse.read("bronze", BRONZE).select("source_file")
+    # Materialised before the append: the anti-join reads the table being extended.
+    new = new.join(loaded, "source_file", "left_anti").checkpoint(eager=True)
     if not new.isEmpty():
         warehouse.append(new, "bronze", BRONZE, partition_by="type", merge_schema=True)
     return new
@@ -193,12 +195,13 @@ def append_newest_snapshot(warehouse: Warehouse, spec: FeedSpec, min_rows: int =
 
 # ------------------------------------------------------------------ gold
 
-def current_state(bronze: DataFrame, spec: FeedSpec):
+def current_state(bronze: DataFrame, spec: FeedSpec, flattened: bool = False):
     """Gold rows of a feed from all its snapshots, plus what was left out.
 
-    Returns ``(rows, null_keys, rejected)``.
+    Returns ``(rows, null_keys, rejected)``; ``flattened`` means ``bronze``
+    already holds the feed's gold columns.
     """
-    flat = flatten(bronze, spec).select(*spec.gold_names)
+    flat = bronze if flattened else flatten(bronze, spec).select(*spec.gold_names)
     check = reject_conflicting_snapshots(flat, "last_updated", spec.key)
     rows = latest_per_key(check.accepted, spec.key, "last_updated")
     return rows, check.null_keys, check.rejected
@@ -208,10 +211,14 @@ def write_current_state(warehouse: Warehouse, bronze: DataFrame, spec: FeedSpec)
     """Build the gold table of a feed and its two report tables; return the table."""
     spark = warehouse.spark
     warehouse.ensure("gold", spec.gold_table, gold_schema(spark, spec))
-    rows, null_keys, rejected = current_state(bronze, spec)
-    warehouse.overwrite(rows, "gold", spec.gold_table)
-    warehouse.overwrite(null_keys, "gold", f"{spec.gold_table}_null_keys", replace_schema=True)
-    warehouse.overwrite(rejected, "gold", f"{spec.gold_table}_rejected_snapshots", replace_schema=True)
+    flat = flatten(bronze, spec).select(*spec.gold_names).dropDuplicates().persist()
+    try:
+        rows, null_keys, rejected = current_state(flat, spec, flattened=True)
+        warehouse.overwrite(rows, "gold", spec.gold_table)
+        warehouse.overwrite(null_keys, "gold", f"{spec.gold_table}_null_keys", replace_schema=True)
+        warehouse.overwrite(rejected, "gold", f"{spec.gold_table}_rejected_snapshots", replace_schema=True)
+    finally:
+        flat.unpersist()
     return warehouse.read("gold", spec.gold_table)
 
 

@@ -110,15 +110,13 @@ def load_bronze(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     for seen in loaded:
         new_files = new_files.join(seen, "source_file", "left_anti")
     envelopes, rejected = parse_files(new_files)
+    # Parsed once and reused by the five per-type appends.
     envelopes = envelopes.checkpoint(eager=True)
+    types = {r[0] for r in envelopes.select("type").distinct().collect()}
     for entity in ENTITY_TYPES:
-        batch = typed_envelopes(envelopes, entity)
-        if not batch.isEmpty():
-            warehouse.append(batch, "bronze", bronze_table(entity), partition_by="type")
-    bad = rejected.checkpoint(eager=True)
-    if not bad.isEmpty():
-        log.warning("catalog files rejected: %s", [r.source_file for r in bad.limit(20).collect()])
-        warehouse.append(bad, "bronze", REJECTED)
+        if entity in types:
+            warehouse.append(typed_envelopes(envelopes, entity), "bronze", bronze_table(entity), partition_by="type")
+    warehouse.append(rejected, "bronze", REJECTED)
     return envelopes
 
 

@@ -97,6 +97,7 @@ def seller_performance(
             F.coalesce(F.col("summary"), F.lit(NOT_FOUND_LABEL)).alias("resumo_entregas"),
             F.lit(as_of).alias("date_ref_carga"),
         )
+        .orderBy(F.col("total").desc(), F.col("pedidos").desc_nulls_last(), F.col("id_vendedor"))
     )
 
 

@@ -189,6 +189,13 @@ class Warehouse:
             return reader.schema(schema).load(path)
         return reader.load(path)
 
+    def load(self, layer: str, table: str, view_name: str | None = None, return_df: bool = True) -> DataFrame | None:
+        """Read a table, register it as a temporary view for SQL, or both."""
+        df = self.read(layer, table)
+        if view_name:
+            df.createOrReplaceTempView(view_name)
+        return df if return_df else None
+
     # ------------------------------------------------------------ writes
 
     def ensure(self, layer: str, table: str, schema: T.StructType, partition_by: list[str] | None = None) -> bool:
