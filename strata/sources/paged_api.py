@@ -11,7 +11,8 @@ planned fails the read.
 
 The HTTP client is a small transport object chosen by name, so tests and
 offline runs can serve pages from files: ``option("transport",
-"package.module:Class")`` plus any ``transport.*`` options for it.
+"package.module:Class")`` plus any ``transport.*`` options for it;
+:class:`RecordedTransport` replays answers saved in a folder.
 
     spark.dataSource.register(PagedApiSource)
     df = (spark.read.format("paged_api")
@@ -63,6 +64,31 @@ class HttpTransport:
         return self._get(f"{self.base_url}?{query}")
 
 
+class RecordedTransport:
+    """Serve recorded answers from a folder: ``meta.json`` and ``page-<N>.json``
+    (one file per page at the recorded page size). Answers missing from the
+    folder read as HTTP 404."""
+
+    def __init__(self, options: dict[str, str]):
+        folder = options["transport.folder"]
+        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
+
+    def _read(self, name: str) -> tuple[int, str]:
+        import os
+
+        path = os.path.join(self.folder, name)
+        if not os.path.exists(path):
+            return 404, ""
+        with open(path, encoding="utf-8") as f:
+            return 200, f.read()
+
+    def meta(self) -> tuple[int, str]:
+        return self._read("meta.json")
+
+    def page(self, page: int, per_page: int) -> tuple[int, str]:
+        return self._read(f"page-{page}.json")
+
+
 def load_transport(options: dict[str, str]):
     """Build the transport named by the ``transport`` option (HTTP by default)."""
     name = options.get("transport")
