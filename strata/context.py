@@ -70,24 +70,34 @@ def ship_code(spark: SparkSession, packages: tuple[str, ...] = ("strata",)) -> N
     """Make the named top-level packages importable in Python workers.
 
     Needed where Python code runs on executors (a Python data source, pandas
-    functions): the packages are zipped once per session into the shared
-    checkpoint folder and added with ``SparkContext.addPyFile``.
+    functions): the packages are zipped once per session, written to the
+    shared checkpoint folder through the Hadoop file system and added with
+    ``SparkContext.addPyFile``.
     """
     import importlib
+    import io
     import zipfile
     from pathlib import Path
 
+    from strata.sinks.warehouse import _hadoop_path
+
     sc = spark.sparkContext
     key = (id(sc), ",".join(packages))
     if key in _SHIPPED:
         return
-    folder = run_folder(spark, "code")
-    target = f"{_local_path(folder)}/{'-'.join(p.strip('_') for p in packages)}.zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for name in packages:
             root = Path(importlib.import_module(name).__file__).resolve().parent
-            for path in root.rglob("*"):
+            for path in sorted(root.rglob("*")):
                 if path.is_file() and "__pycache__" not in path.parts:
                     zf.write(path, str(Path(name) / path.relative_to(root)))
+    target = f"{run_folder(spark, 'code')}/{'-'.join(p.strip('_') for p in packages)}.zip"
+    p, fs = _hadoop_path(spark, target)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(key)

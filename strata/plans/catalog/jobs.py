@@ -112,7 +112,7 @@ def load_bronze(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     envelopes, rejected = parse_files(new_files)
     # Parsed once and reused by the five per-type appends.
     envelopes = envelopes.checkpoint(eager=True)
-    types = {r[0] for r in envelopes.select("type").distinct().collect()}
+    types = {r[0] for r in envelopes.select("type").distinct().limit(len(ENTITY_TYPES) + 100).collect()}
     for entity in ENTITY_TYPES:
         if entity in types:
             warehouse.append(typed_envelopes(envelopes, entity), "bronze", bronze_table(entity), partition_by="type")

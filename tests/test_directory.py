@@ -62,3 +62,19 @@ def test_rejected_day_keeps_previous_records(spark, data_root):
     assert [r["load_date"].isoformat() for r in rejected] == ["2025-12-08"]
     history = jobs.history(spark, folder)
     assert history.filter(F.col("date_ref_carga") == F.lit("2025-12-08").cast("date")).count() == 0
+
+
+def test_large_batches_split_into_bounded_envelopes(spark):
+    # Made-up records: one batch of 25 records and one of 3, with parts of at most about 10.
+    rows = [("2025-01-01/big.json", f"id{i}") + (None,) * 15 for i in range(25)]
+    rows += [("2025-01-02/small.json", f"s{i}") + (None,) * 15 for i in range(3)]
+    from strata.plans.directory.cleaning import RECORD_FIELDS
+
+    pages = spark.createDataFrame(rows, ", ".join(["source_file string"] + [f"{f} string" for f in RECORD_FIELDS]))
+    env = jobs.stamp_batch_envelope(pages, max_records=10).collect()
+    big = [r for r in env if r.source_file.endswith("big.json")]
+    assert {r.parts for r in big} == {3} and sum(r.records for r in big) == 25
+    assert sorted(x.id for r in big for x in r.data) == sorted(f"id{i}" for i in range(25))
+    assert all(r.ttl == 25 for r in big)
+    summary = {r.source_file: (r.ttl, r.last_updated) for r in jobs.envelope_summary(jobs.stamp_batch_envelope(pages, max_records=10)).collect()}
+    assert summary == {"2025-01-01/big.json": (25, 1735689600.0), "2025-01-02/small.json": (3, 1735776000.0)}
