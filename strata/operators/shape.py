@@ -91,10 +91,10 @@ class FlattenSpec:
     drop: list[str] = field(default_factory=list)
 
 
-def flatten_by_spec(df: DataFrame, spec: FlattenSpec, entry_schema: T.StructType | None = None) -> DataFrame:
+def flatten_by_spec(df: DataFrame, spec: FlattenSpec, distinct: bool = True) -> DataFrame:
     """Explode ``spec.explode_col`` if present, lift the listed fields of each
     element (renamed where asked; a field the element lacks reads NULL),
-    collapse equal rows, and drop ``spec.drop``."""
+    collapse equal rows (unless ``distinct`` is off), and drop ``spec.drop``."""
     out = df
     entry = None
     if spec.explode_col and spec.explode_col in df.columns:
@@ -109,7 +109,8 @@ def flatten_by_spec(df: DataFrame, spec: FlattenSpec, entry_schema: T.StructType
         else:
             c = F.lit(None).cast("string")
         cols.append(c.alias(spec.rename.get(name, name)))
-    return out.select(*cols).dropDuplicates().drop(*spec.drop)
+    flat = out.select(*cols)
+    return (flat.dropDuplicates() if distinct else flat).drop(*spec.drop)
 
 
 def add_audit_columns(

@@ -163,8 +163,8 @@ BIKES = FeedSpec(
         ("last_updated_ts", snapshot_ts()),
     ),
     gold_drop=("last_updated_ts",),
-    silver_table="divvy_bike_status",
-    gold_table="divvy_bike_status",
+    silver_table="bikeshare_bike_status",
+    gold_table="bikeshare_bike_status",
 )
 
 STATIONS = FeedSpec(
@@ -182,8 +182,8 @@ STATIONS = FeedSpec(
         ("last_updated_ts", snapshot_ts()),
     ),
     gold_drop=("last_updated_ts",),
-    silver_table="divvy_station_information",
-    gold_table="divvy_station_information",
+    silver_table="bikeshare_station_information",
+    gold_table="bikeshare_station_information",
 )
 
 STATION_STATUS = FeedSpec(
@@ -208,8 +208,8 @@ STATION_STATUS = FeedSpec(
         ("last_updated_ts", snapshot_ts()),
         ("last_reported_ts", reported_ts()),
     ),
-    silver_table="divvy_station_status",
-    gold_table="divvy_station_status",
+    silver_table="bikeshare_station_status",
+    gold_table="bikeshare_station_status",
 )
 
 PRICING = FeedSpec(
@@ -226,8 +226,8 @@ PRICING = FeedSpec(
         ("per_min_pricing", entry_text("per_min_pricing")),
         ("last_updated", snapshot_time()),
     ),
-    silver_table="divvy_system_pricing_plan",
-    gold_table="divvy_system_pricing_plan",
+    silver_table="bikeshare_system_pricing_plan",
+    gold_table="bikeshare_system_pricing_plan",
 )
 
 VEHICLE_TYPES = FeedSpec(
@@ -240,8 +240,8 @@ VEHICLE_TYPES = FeedSpec(
         ("vehicle_type_id", entry("vehicle_type_id", "string")),
         ("last_updated", snapshot_time()),
     ),
-    silver_table="divvy_vehicle_types",
-    gold_table="divvy_vehicle_types",
+    silver_table="bikeshare_vehicle_types",
+    gold_table="bikeshare_vehicle_types",
 )
 
 FEEDS = {s.feed: s for s in (BIKES, STATIONS, STATION_STATUS, PRICING, VEHICLE_TYPES)}

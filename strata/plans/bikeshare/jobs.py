@@ -31,7 +31,7 @@ from strata.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-BRONZE = "divvy_bikes"
+BRONZE = "bike_feeds"
 SUMMARY_COLUMNS = (
     "source_file",
     "type",

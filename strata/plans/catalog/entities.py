@@ -101,8 +101,8 @@ def raw_envelopes_schema() -> T.ArrayType:
 
 
 def bronze_table(entity: str) -> str:
-    return f"ghibli_{entity}"
+    return f"catalog_{entity}"
 
 
 def silver_table(entity: str) -> str:
-    return f"ghibli_{entity}"
+    return f"catalog_{entity}"

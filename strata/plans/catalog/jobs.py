@@ -3,7 +3,7 @@ entity type, then a silver current-state table per type.
 
 Bronze parses each landed file once (a file landed twice is loaded once) and
 keeps ``data`` as an array of entity records. Files that are not a JSON
-array of envelopes are reported in ``bronze.ghibli_rejected_files``.
+array of envelopes are reported in ``bronze.catalog_rejected_files``.
 
 Silver flattens every snapshot (one ``last_updated``) of a type: entities with
 a NULL id are dropped, equal rows of a snapshot collapse, and a snapshot that
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from strata.context import run_folder
 from strata.functions.columns import epoch_to_timestamp
 from strata.operators.quality import QualityError
+from strata.operators.shape import FlattenSpec, add_audit_columns, flatten_by_spec
 from strata.operators.snapshots import latest_per_key, reject_conflicting_snapshots
 from strata.plans.catalog.entities import (
     ENTITY_FIELDS,
@@ -36,7 +37,7 @@ from strata.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-REJECTED = "ghibli_rejected_files"
+REJECTED = "catalog_rejected_files"
 SUMMARY_COLUMNS = ("source_file", "type", "ttl", "version", "last_updated", "last_updated_ts", "records")
 
 
@@ -141,10 +142,12 @@ def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ silver
 
 def flatten_entities(bronze: DataFrame, entity: str) -> DataFrame:
-    """One row per entity of every snapshot: the snapshot time and the fields."""
-    names = [n for n, _ in ENTITY_FIELDS[entity]]
-    rows = bronze.select("last_updated", "last_updated_ts", F.explode("data").alias("__e"))
-    return rows.select("last_updated", "last_updated_ts", *[F.col("__e")[n].alias(n) for n in names])
+    """One row per entity of every snapshot: the snapshot time and the fields
+    (equal rows are collapsed later, per snapshot)."""
+    spec = FlattenSpec(
+        explode_col="data", fields=[n for n, _ in ENTITY_FIELDS[entity]], keep=["last_updated", "last_updated_ts"]
+    )
+    return flatten_by_spec(bronze, spec, distinct=False)
 
 
 def silver_columns(entity: str) -> list[str]:
@@ -159,9 +162,7 @@ def current_entities(bronze: DataFrame, entity: str, processed_at: dt.datetime |
     flat = flatten_entities(bronze, entity).filter(F.col("id").isNotNull())
     check = reject_conflicting_snapshots(flat, "last_updated", "id")
     rows = latest_per_key(check.accepted, "id", "last_updated")
-    stamped = rows.withColumn("date_ref_carga", F.col("last_updated_ts")).withColumn(
-        "processed_at", F.lit(processed_at).cast("timestamp") if processed_at else F.current_timestamp()
-    )
+    stamped = add_audit_columns(rows, processed_at)
     snapshots = bronze.select("last_updated").distinct().join(check.rejected.select("last_updated"), "last_updated", "left_anti")
     empty = snapshots.join(check.accepted.select("last_updated").distinct(), "last_updated", "left_anti")
     return stamped.select(*silver_columns(entity)), check.rejected, empty

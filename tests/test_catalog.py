@@ -40,11 +40,11 @@ def test_bad_file_is_rejected_and_others_load(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     jobs.load_bronze(wh, files)
     jobs.load_bronze(wh, files)
-    bronze = wh.read("bronze", "ghibli_films").collect()
+    bronze = wh.read("bronze", "catalog_films").collect()
     assert [(r.source_file, len(r.data)) for r in bronze] == [("films/a.json", 1)]
-    rejected = wh.read("bronze", "ghibli_rejected_files").collect()
+    rejected = wh.read("bronze", "catalog_rejected_files").collect()
     assert [r.source_file for r in rejected] == ["films/b.json"]
     silver = jobs.write_silver(wh, "films", landed).collect()
     assert [(r.id, r.title, r.last_updated_ts) for r in silver] == [("a", "T", dt.datetime(1970, 1, 1, 0, 1, 40, 500000))]
     assert silver[0].date_ref_carga == silver[0].last_updated_ts
-    assert wh.read("silver", "ghibli_films").filter(F.col("people").isNotNull()).count() == 0
+    assert wh.read("silver", "catalog_films").filter(F.col("people").isNotNull()).count() == 0
