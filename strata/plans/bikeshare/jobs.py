@@ -383,3 +383,31 @@ def poll_cycle(warehouse: Warehouse, landed: DataFrame, as_of: dt.date, cycle: s
         apply_snapshots(warehouse, snapshots, spec)
         log_rows.append((cycle, f"gold_{feed}", "done"))
     return warehouse.spark.createDataFrame(log_rows, "cycle string, step string, status string")
+
+
+def rejected_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: snapshots rejected because one key has two different entries
+    (with the number of such keys), and entries left out for a NULL key."""
+    from strata.plans.bikeshare.feeds import FEEDS
+
+    bronze = bronze_rows(read_feed_files(spark, folder))
+    parts = []
+    for feed, spec in FEEDS.items():
+        _, null_keys, rejected = current_state(bronze, spec)
+        parts.append(
+            rejected.select(
+                F.lit(feed).alias("feed"),
+                F.lit("conflicting entries").alias("finding"),
+                "last_updated",
+                F.col("conflicting_keys").cast("long").alias("entries"),
+            )
+        )
+        parts.append(
+            null_keys.groupBy("last_updated").agg(F.count(F.lit(1)).alias("entries")).select(
+                F.lit(feed).alias("feed"), F.lit("null key").alias("finding"), "last_updated", "entries"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

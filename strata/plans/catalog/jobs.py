@@ -251,3 +251,9 @@ def daily_run(warehouse: Warehouse, landed: DataFrame, run_day: dt.date, process
 
     steps = [("bronze", bronze)] + [(f"silver_{e}", refresh(e)) for e in ENTITY_TYPES]
     return run_steps(warehouse, "catalog", run_day, steps)
+
+
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed catalog files that are not a JSON array of envelopes, with the reason."""
+    _, rejected = parse_files(read_catalog_files(spark, folder))
+    return rejected

@@ -406,3 +406,11 @@ def daily_run(spark: SparkSession, warehouse: Warehouse, options: dict[str, str]
 
     steps = [("fetch_and_land", fetch_and_land), ("reconcile", reconcile), ("clean", clean), ("matrix", matrix)]
     return run_steps(warehouse, "directory", day, steps)
+
+
+def rejected_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Load days rejected because one id carries two different records, with
+    the number of such ids."""
+    return day_batches(read_pages(spark, folder)).rejected.select(
+        "load_date", F.col("conflicting_keys").cast("long").alias("conflicting_keys")
+    )

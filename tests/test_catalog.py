@@ -48,3 +48,7 @@ def test_bad_file_is_rejected_and_others_load(spark, scratch):
     assert [(r.id, r.title, r.last_updated_ts) for r in silver] == [("a", "T", dt.datetime(1970, 1, 1, 0, 1, 40, 500000))]
     assert silver[0].date_ref_carga == silver[0].last_updated_ts
     assert wh.read("silver", "catalog_films").filter(F.col("people").isNotNull()).count() == 0
+
+
+def test_rejected_files_report(spark, data_root):
+    assert jobs.rejected_files(spark, str(data_root / "odd")).columns == ["source_file", "reason"]

@@ -20,6 +20,7 @@ CASES = [
     ("landed_records", jobs.land_json_job),
     ("batch_envelopes", jobs.stamp_envelope_job),
     ("upsert_first_last", jobs.upsert_first_last),
+    ("rejected_days", jobs.rejected_days),
 ]
 
 
