@@ -275,6 +275,8 @@ def land_json_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     expected = pages.groupBy("load_date").agg(F.count(F.lit(1)).alias("expected"))
     assert_landed_totals(per_count, expected)
+    wh = _warehouse(spark, "directory-landing-report")
+    wh.overwrite(per_count, "bronze", "brewery_landing_files")
     return landed.select(*RECORD_FIELDS, "load_date")
 
 
