@@ -8,7 +8,6 @@ the cluster names in ``spark.checkpoint.dir`` so that lineage can be cut with
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 import uuid
@@ -54,15 +53,6 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def as_date(value: dt.date | str | None) -> dt.date | None:
-    """Normalise a run date given as ``date``, ``datetime`` or ``yyyy-MM-dd`` text."""
-    if value is None or isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        return value
-    if isinstance(value, dt.datetime):
-        return value.date()
-    return dt.date.fromisoformat(str(value))
-
-
 _SHIPPED: set[tuple[int, str]] = set()
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import format_label, percent_half_up
+from strata.operators.shape import fill_nulls
 
 
 # Most pivot columns a report may get; more means the column is not a category.
@@ -38,7 +39,7 @@ def pivot_count(df: DataFrame, row_col: str, pivot_col: str, values: list | None
     values = pivot_values(df, pivot_col) if values is None else values
     grid = df.groupBy(row_col).pivot(pivot_col, values).count()
     value_cols = [c for c in grid.columns if c != row_col]
-    return grid.na.fill(0, subset=value_cols) if value_cols else grid
+    return fill_nulls(grid, 0, value_cols) if value_cols else grid
 
 
 def share_of_total(

@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from strata.context import run_folder
 from strata.functions.columns import epoch_to_timestamp, utc_date
-from strata.operators.quality import QualityError, has_at_least
-from strata.operators.shape import retain_recent
+from strata.operators.quality import QualityError, assert_min_rows
+from strata.operators.shape import filter_equals, retain_recent
 from strata.operators.snapshots import latest_per_key, latest_snapshot, reject_conflicting_snapshots
 from strata.plans.bikeshare.feeds import BIKES, ENVELOPE, PRICING, STATION_STATUS, STATIONS, VEHICLE_TYPES, FeedSpec
 from strata.sinks.tables import merge_newer_into
@@ -32,20 +32,6 @@ from strata.sinks.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 BRONZE = "bike_feeds"
-SUMMARY_COLUMNS = (
-    "source_file",
-    "type",
-    "last_updated",
-    "ttl",
-    "version",
-    "last_updated_ts",
-    "n_bikes",
-    "n_plans",
-    "n_stations",
-    "n_vehicle_types",
-)
-
-
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landed feed files table ``bike_feed_files`` of a folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/bike_feed_files.parquet")
@@ -141,7 +127,7 @@ def flatten(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
 
     NULL and empty record lists give no row.
     """
-    feed = bronze.filter(F.col("type") == F.lit(spec.feed)).select(
+    feed = filter_equals(bronze, "type", spec.feed).select(
         "last_updated", F.explode(F.col(f"data.{spec.array}")).alias("__e")
     )
     e = F.col("__e")
@@ -181,8 +167,7 @@ def append_newest_snapshot(warehouse: Warehouse, spec: FeedSpec, min_rows: int =
     """
     bronze = warehouse.read("bronze", BRONZE)
     rows = newest_rows(bronze, spec).checkpoint(eager=True)
-    if not has_at_least(rows, min_rows):
-        raise QualityError(f"No Data: the newest {spec.feed} snapshot has fewer than {min_rows} row(s)")
+    assert_min_rows(rows, min_rows, f"the newest {spec.feed} snapshot")
     newest = rows.agg(F.max("last_updated")).first()[0]
     if warehouse.exists("silver", spec.silver_table):
         stored = warehouse.read("silver", spec.silver_table)

@@ -38,7 +38,6 @@ from strata.sinks.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 REJECTED = "catalog_rejected_files"
-SUMMARY_COLUMNS = ("source_file", "type", "ttl", "version", "last_updated", "last_updated_ts", "records")
 
 
 def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,9 +36,6 @@ RECORD_FIELDS = (
 
 RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in RECORD_FIELDS])
 
-# Entry types the directory API documents.
-KNOWN_TYPES = ("micro", "nano", "regional", "brewpub", "large", "planning", "bar", "contract", "proprietor", "closed")
-
 # Columns of the cleaned (silver) table, in order.
 CLEAN_COLUMNS = (
     "id",

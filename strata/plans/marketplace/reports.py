@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.bands import classify_bands
-from strata.functions.columns import NOT_FOUND_LABEL, day_diff, percent_half_up
-from strata.operators.quality import QualityError, column_profile
+from strata.functions.columns import NOT_FOUND_LABEL, coalesce_default, day_diff, percent_half_up
+from strata.operators.quality import assert_profile, column_profile
+from strata.operators.shape import filter_equals, filter_not_null
 from strata.operators.reports import collect_labels, share_of_total
 
 DELIVERED = "delivered"
@@ -39,7 +40,8 @@ def delivery_time(orders: DataFrame, as_of: dt.date) -> DataFrame:
     """
     delivered = delivery_delay(orders.select(
         "order_status", "order_delivered_customer_date", "order_estimated_delivery_date"
-    )).filter(F.col("order_status") == F.lit(DELIVERED))
+    ))
+    delivered = filter_equals(delivered, "order_status", DELIVERED)
     banded = delivered.select(classify_bands(F.col("d")).alias("sigla"))
     return share_of_total(banded, "sigla", "ordens", "porcentagem").withColumn(
         "date_ref_carga", F.lit(as_of)
@@ -94,7 +96,7 @@ def seller_performance(
             F.col("seller_state").alias("estado"),
             F.col("total").cast("double").alias("total"),
             F.col("labelled_rows").cast("int").alias("pedidos"),
-            F.coalesce(F.col("summary"), F.lit(NOT_FOUND_LABEL)).alias("resumo_entregas"),
+            coalesce_default("summary", NOT_FOUND_LABEL).alias("resumo_entregas"),
             F.lit(as_of).alias("date_ref_carga"),
         )
         .orderBy(F.col("total").desc(), F.col("pedidos").desc_nulls_last(), F.col("id_vendedor"))
@@ -133,9 +135,7 @@ def order_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def check_order_key(joined: DataFrame) -> DataFrame:
     """NULL and distinct counts of ``order_id``; raise when it has NULLs."""
     profile = column_profile(joined.select("order_id"), "order_payments")
-    row = profile.collect()[0]
-    if row["nulls"] > 0:
-        raise QualityError(f"order_id has {row['nulls']} NULL(s) in the joined payments")
+    assert_profile(profile, not_null=["order_id"])
     return profile
 
 
@@ -146,9 +146,7 @@ def seller_avg_delivery(orders: DataFrame, items: DataFrame) -> DataFrame:
     The mean is an exact integer sum divided once by the count, so it does
     not depend on how rows are spread over tasks.
     """
-    o = orders.filter(
-        F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
-    ).select(
+    o = filter_not_null(orders, ["order_purchase_timestamp", "order_delivered_customer_date"]).select(
         "order_id",
         day_diff(F.col("order_delivered_customer_date"), F.col("order_purchase_timestamp")).alias("days"),
     )

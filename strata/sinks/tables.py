@@ -6,7 +6,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.upsert import check_source_keys, merge_newer, upsert_mapped
@@ -159,9 +158,3 @@ def list_tables(warehouse: Warehouse) -> DataFrame:
             if not t.isTemporary:
                 rows.append((db.name, t.name))
     return spark.createDataFrame(sorted(rows), "database string, table_name string")
-
-
-def retain_table(warehouse: Warehouse, layer: str, table: str, keep: F.Column) -> None:
-    """Rewrite a stored table keeping only the rows where ``keep`` holds."""
-    df = warehouse.read(layer, table)
-    warehouse.replace(df.filter(keep), layer, table, warehouse.partition_columns(layer, table))

@@ -287,3 +287,89 @@ def test_register_and_list_tables(spark, scratch):
     assert spark.table("bronze.reg_t").count() == 1
     listed = {tuple(r) for r in list_tables(wh).collect()}
     assert {("bronze", "reg_t"), ("gold", "reg_g")} <= listed and ("silver", "reg_broken") not in listed
+
+
+def test_shape_helpers(spark):
+    from strata.operators.shape import (
+        FieldSpec,
+        FlattenSpec,
+        add_audit_columns,
+        drop_null_ids,
+        drop_rename,
+        fill_nulls,
+        filter_not_null,
+        flatten_by_spec,
+        project_typed,
+        tag_source,
+    )
+
+    df = spark.createDataFrame([(("1", "2.5"), "x", None), (("2", None), None, 3)], "s struct<a: string, b: string>, t string, n int")
+    typed = project_typed(df, [FieldSpec("s.a", "id", "int"), FieldSpec("s.b", cast="double"), "t"])
+    assert typed.columns == ["id", "b", "t"] and typed.collect()[0] == (1, 2.5, "x")
+    assert tag_source(df, "feed").select("type").distinct().collect()[0][0] == "feed"
+    assert drop_rename(df, drop=["n", "absent"], rename={"t": "text"}).columns == ["s", "text"]
+    assert filter_not_null(df, ["t"]).count() == 1
+    assert [r.n for r in fill_nulls(df, 0, ["n"]).collect()] == [0, 3]
+    ids = spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "id string, v int")
+    assert drop_null_ids(ids).collect() == [("a", 1)] and drop_null_ids(df).count() == 2
+    nested = spark.createDataFrame([(5.25, [("a", "n1"), ("a", "n1"), ("b", None)])], "last_updated double, data array<struct<id: string, name: string>>")
+    flat = flatten_by_spec(nested, FlattenSpec(explode_col="data", fields=["id", "name", "missing"], rename={"name": "title"}, keep=["last_updated"], drop=["missing"]))
+    assert flat.columns == ["last_updated", "id", "title"]
+    assert sorted(tuple(r) for r in flat.collect()) == [(5.25, "a", "n1"), (5.25, "b", None)]
+    audited = add_audit_columns(nested, dt.datetime(2025, 1, 2, 3, 4, 5)).first()
+    assert audited.date_ref_carga == dt.datetime(1970, 1, 1, 0, 0, 5, 250000)
+    assert audited.processed_at == dt.datetime(2025, 1, 2, 3, 4, 5)
+
+
+def test_run_date(spark):
+    from strata.functions.columns import run_date
+
+    assert spark.range(1).select(run_date(dt.date(2025, 1, 2))).first()[0] == dt.date(2025, 1, 2)
+    assert isinstance(spark.range(1).select(run_date()).first()[0], dt.date)
+
+
+def test_json_readers(spark, scratch):
+    import json
+    import os
+
+    from pyspark.sql import types as T
+
+    from strata.sources.files import parse_json_column, scan_json_declared, scan_json_lines, scan_json_multiline, scan_json_records
+
+    os.makedirs(f"{scratch}/lines")
+    with open(f"{scratch}/lines/a.json", "w") as f:
+        f.write(json.dumps([{"id": "1", "n": 41.88}, {"id": "2"}]) + "\n")
+    lines = scan_json_lines(spark, f"{scratch}/lines")
+    assert sorted(r.id for r in lines.collect()) == ["1", "2"]
+    os.makedirs(f"{scratch}/pretty")
+    with open(f"{scratch}/pretty/a.json", "w") as f:
+        f.write(json.dumps([{"id": "1", "n": 41.88}, {"id": "2", "extra": "x"}], indent=2))
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.StringType()), T.StructField("absent", T.StringType())])
+    declared = sorted(tuple(r) for r in scan_json_declared(spark, f"{scratch}/pretty", schema).collect())
+    assert declared == [("1", "41.88", None), ("2", None, None)]
+    assert scan_json_multiline(spark, f"{scratch}/pretty").count() == 2
+    texts = spark.createDataFrame([('[{"id": "a"}, {"id": "b"}]',), ('{"id": "c"}',)], "t string")
+    assert sorted(r.id for r in scan_json_records(spark, texts, "t", schema).collect()) == ["a", "b", "c"]
+    bad = spark.createDataFrame([('{"id": ',)], "t string").select(parse_json_column("t", schema).alias("p"))
+    assert bad.first().p is None or bad.first().p.id is None
+
+
+def test_min_rows_and_profile_checks(spark):
+    from strata.operators.quality import assert_min_rows, assert_profile
+
+    one = spark.createDataFrame([("a",)], "k string")
+    assert_min_rows(one, 1)
+    with pytest.raises(QualityError, match="No Data"):
+        assert_min_rows(one, 2)
+    profile = column_profile(spark.createDataFrame([("a",), ("a",), (None,)], "k string"), "t")
+    with pytest.raises(QualityError, match="NULL"):
+        assert_profile(profile, not_null=["k"])
+    with pytest.raises(QualityError, match="repeats"):
+        assert_profile(profile, unique=["k"])
+
+
+def test_table_as_view(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.overwrite(spark.createDataFrame([("a", 1)], "k string, n long"), "silver", "viewed")
+    assert wh.load("silver", "viewed", view_name="viewed_t", return_df=False) is None
+    assert spark.sql("WITH t AS (SELECT * FROM viewed_t) SELECT sum(n) FROM t").first()[0] == 1
