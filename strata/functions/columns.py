@@ -21,6 +21,8 @@ MICROS_PER_DAY = 86_400 * 1_000_000
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Money text for decimal(10,4): up to six digits, optionally a point and up to four digits.
 DECIMAL_10_4_TEXT = r"^[0-9]{1,6}(\.[0-9]{1,4})?\z"
+# Price text for decimal(12,2): up to ten digits, optionally a point and up to two digits.
+PRICE_TEXT = r"^[0-9]{1,10}(\.[0-9]{1,2})?\z"
 # Plain decimal number text, optionally signed, optionally with an exponent.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Timestamp text as landed by the marketplace exports (read as UTC).
@@ -88,6 +90,12 @@ def parse_decimal_10_4(c: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_10_4_TEXT), c.try_cast("decimal(10,4)"))
 
 
+def parse_price(c: Column | str) -> Column:
+    """Price text with at most two decimals to an exact ``decimal(12,2)``, else NULL."""
+    c = _col(c)
+    return F.when(c.rlike(PRICE_TEXT), c.try_cast("decimal(12,2)"))
+
+
 def parse_double(c: Column | str) -> Column:
     """Decimal number text to the nearest double, anything else NULL."""
     c = _col(c)

@@ -143,6 +143,18 @@ def seller_avg_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("gold", "seller_avg_delivery").orderBy("avg_delivery_days", "seller_id")
 
 
+def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold per-category item counts, orders, revenue and freight."""
+    out = reports.category_revenue(
+        _typed(spark, folder, "mkt_order_items"),
+        _typed(spark, folder, "mkt_products"),
+        _typed(spark, folder, "mkt_category_names"),
+    )
+    wh = _warehouse(spark, "marketplace-category-revenue")
+    wh.overwrite(out, "gold", "category_revenue")
+    return wh.read("gold", "category_revenue").orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last())
+
+
 # ------------------------------------------------------------------ quality
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.bands import classify_bands
-from strata.functions.columns import NOT_FOUND_LABEL, coalesce_default, day_diff, percent_half_up
+from strata.functions.columns import NOT_FOUND_LABEL, coalesce_default, day_diff, parse_price, percent_half_up
 from strata.operators.quality import assert_profile, column_profile
 from strata.operators.shape import filter_equals, filter_not_null
 from strata.operators.reports import collect_labels, share_of_total
@@ -161,3 +161,32 @@ def seller_avg_delivery(orders: DataFrame, items: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("avg_delivery_days").asc(), F.col("seller_id").asc())
     )
+
+
+def category_revenue(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per product category (English name where translated): item rows, distinct
+    orders, and revenue and freight summed over the item prices that parse.
+
+    Items of a product missing from the products table, or without a
+    category, fall under a NULL category. Products and translations are
+    small dimensions that adaptive execution broadcasts; a hot product or
+    category only costs partial aggregates.
+    """
+    names = categories.select(
+        "product_category_name", "product_category_name_english"
+    ).dropDuplicates(["product_category_name"])
+    product_category = products.select("product_id", "product_category_name").dropDuplicates(["product_id"]).join(
+        names, "product_category_name", "left"
+    ).select(
+        "product_id",
+        F.coalesce("product_category_name_english", "product_category_name").alias("category"),
+    )
+    priced = items.select(
+        "order_id", "product_id", parse_price("price").alias("price"), parse_price("freight_value").alias("freight")
+    ).join(product_category, "product_id", "left")
+    return priced.groupBy("category").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("price").cast("decimal(18,2)").alias("revenue"),
+        F.sum("freight").cast("decimal(18,2)").alias("freight"),
+    ).orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last())

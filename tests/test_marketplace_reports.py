@@ -25,6 +25,7 @@ CASES = [
     ("seller_avg_delivery", jobs.seller_avg_delivery),
     ("quality_report", jobs.quality_report),
     ("repeated_order_ids", jobs.check_unique_order_id),
+    ("category_revenue", jobs.category_revenue),
 ]
 
 
