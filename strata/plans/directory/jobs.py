@@ -17,7 +17,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -416,3 +416,43 @@ def rejected_days(spark: SparkSession, folder: str) -> DataFrame:
     return day_batches(read_pages(spark, folder)).rejected.select(
         "load_date", F.col("conflicting_keys").cast("long").alias("conflicting_keys")
     )
+
+
+def changes_between_days(history: DataFrame) -> DataFrame:
+    """Per accepted load day: ids added, removed, changed and unchanged against
+    the previous accepted day (the first day has everything added).
+
+    A record counts as changed when any cleaned field other than the load date
+    differs. Each day's rows are joined to the previous day's by (id, day), so
+    the work is one shuffle of the history whatever the number of days.
+    """
+    keyed = history.filter(F.col("id").isNotNull())
+    fields = [c for c in CLEAN_COLUMNS if c not in ("id", "date_ref_carga")]
+    days = keyed.select("date_ref_carga").distinct()
+    # The distinct days are few (one per load day), so ordering them in one window is cheap.
+    order = Window.orderBy("date_ref_carga")
+    steps = days.select(
+        F.col("date_ref_carga").alias("day"), F.lag("date_ref_carga").over(order).alias("previous")
+    )
+    today = keyed.select("id", F.col("date_ref_carga").alias("day"), F.struct(*fields).alias("now"))
+    before = keyed.join(steps, keyed["date_ref_carga"] == steps["previous"], "inner").select(
+        "id", "day", F.struct(*[keyed[c] for c in fields]).alias("was")
+    )
+    pairs = today.join(before, ["id", "day"], "full_outer")
+    kind = (
+        F.when(F.col("was").isNull(), "added")
+        .when(F.col("now").isNull(), "removed")
+        .when(F.col("now") != F.col("was"), "changed")
+        .otherwise("unchanged")
+    )
+    counts = pairs.select("day", kind.alias("kind")).groupBy("day").agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("added", "removed", "changed", "unchanged")]
+    )
+    return counts.select(F.col("day").alias("load_date"), "added", "removed", "changed", "unchanged").orderBy("load_date")
+
+
+def changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day changes of the directory history."""
+    wh = _warehouse(spark, "directory-changes")
+    wh.overwrite(history_rows(read_pages(spark, folder)), "silver", HISTORY, partition_by="date_ref_carga")
+    return changes_between_days(wh.read("silver", HISTORY).select(*CLEAN_COLUMNS))

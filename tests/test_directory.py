@@ -21,6 +21,7 @@ CASES = [
     ("batch_envelopes", jobs.stamp_envelope_job),
     ("upsert_first_last", jobs.upsert_first_last),
     ("rejected_days", jobs.rejected_days),
+    ("changes", jobs.changes),
 ]
 
 
