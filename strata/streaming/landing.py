@@ -37,7 +37,12 @@ def file_stream(
 ) -> DataFrame:
     """A stream of landed records with ``source_file`` (path below the landing
     folder), ``source_folder`` (its first component) and ``landed_at`` (the
-    file's modification time)."""
+    file's modification time).
+
+    ``options`` go to the file source as given; for instance Spark's
+    ``cleanSource`` and ``sourceArchiveDir`` archive consumed files when a
+    landing folder should not keep them.
+    """
     reader = spark.readStream.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
