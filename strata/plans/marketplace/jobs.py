@@ -155,6 +155,14 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("gold", "category_revenue").orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last())
 
 
+def review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold per-seller review counts, mean score and low scores."""
+    out = reports.review_scores(_typed(spark, folder, "mkt_reviews"), _typed(spark, folder, "mkt_order_items"))
+    wh = _warehouse(spark, "marketplace-review-scores")
+    wh.overwrite(out, "gold", "seller_review_scores")
+    return wh.read("gold", "seller_review_scores")
+
+
 # ------------------------------------------------------------------ quality
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -190,3 +190,28 @@ def category_revenue(items: DataFrame, products: DataFrame, categories: DataFram
         F.sum("price").cast("decimal(18,2)").alias("revenue"),
         F.sum("freight").cast("decimal(18,2)").alias("freight"),
     ).orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last())
+
+
+def review_scores(reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: reviews of orders holding its items, their mean score and
+    the number scored 1 or 2.
+
+    Exactly repeated review rows count once, and a review counts once per
+    seller however many of that seller's items the order holds. The mean is
+    an exact integer sum divided once by the number of scored reviews.
+    """
+    distinct_reviews = reviews.select("review_id", "order_id", "review_score").dropDuplicates()
+    seller_orders = items.select("seller_id", "order_id").dropDuplicates()
+    pairs = seller_orders.join(distinct_reviews, "order_id", "inner")
+    scored = F.col("review_score").isNotNull()
+    return pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum(F.col("review_score").cast("long")).alias("__sum"),
+        F.count_if(scored).alias("__scored"),
+        F.count_if(scored & (F.col("review_score") <= 2)).alias("low_scores"),
+    ).select(
+        "seller_id",
+        "reviews",
+        F.when(F.col("__scored") > 0, F.col("__sum").cast("double") / F.col("__scored")).alias("mean_score"),
+        "low_scores",
+    )

@@ -26,6 +26,7 @@ CASES = [
     ("quality_report", jobs.quality_report),
     ("repeated_order_ids", jobs.check_unique_order_id),
     ("category_revenue", jobs.category_revenue),
+    ("review_scores", jobs.review_scores),
 ]
 
 
