@@ -396,3 +396,33 @@ def rejected_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def station_occupancy(history: DataFrame) -> DataFrame:
+    """Per station and UTC hour: snapshots seen and the mean bikes and docks
+    available over them (exact sums divided once by the counts)."""
+    hour = F.timestamp_seconds(F.floor(F.col("last_updated") / 3600) * 3600)
+    keyed = history.filter(F.col("station_id").isNotNull())
+    grouped = keyed.groupBy("station_id", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.sum("num_bikes_available").alias("__bikes"),
+        F.count("num_bikes_available").alias("__nb"),
+        F.sum("num_docks_available").alias("__docks"),
+        F.count("num_docks_available").alias("__nd"),
+    )
+    return grouped.select(
+        "station_id",
+        "hour",
+        "snapshots",
+        F.when(F.col("__nb") > 0, F.col("__bikes").cast("double") / F.col("__nb")).alias("mean_bikes_available"),
+        F.when(F.col("__nd") > 0, F.col("__docks").cast("double") / F.col("__nd")).alias("mean_docks_available"),
+    )
+
+
+def station_occupancy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly station occupancy from the station status history."""
+    wh = _with_bronze(spark, folder, "bikeshare-occupancy")
+    wh.overwrite(history_rows(wh.read("bronze", BRONZE), STATION_STATUS), "silver", STATION_STATUS.silver_table)
+    out = station_occupancy(wh.read("silver", STATION_STATUS.silver_table))
+    wh.overwrite(out, "gold", "bikeshare_station_occupancy")
+    return wh.read("gold", "bikeshare_station_occupancy")
