@@ -147,14 +147,22 @@ def _qualified(spark, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
-def list_tables(warehouse: Warehouse) -> DataFrame:
-    """Registered tables per database, leaving out ``default`` and temporary views."""
+def list_tables(warehouse: Warehouse, only_this_warehouse: bool = True) -> DataFrame:
+    """Registered tables per database, leaving out ``default`` and temporary views.
+
+    By default only tables stored below this warehouse's root are listed, so
+    tables a session registered from elsewhere do not show up.
+    """
     spark = warehouse.spark
+    root = _qualified(spark, warehouse.root).rstrip("/") + "/"
     rows = []
     for db in spark.catalog.listDatabases():
         if db.name == "default":
             continue
         for t in spark.catalog.listTables(db.name):
-            if not t.isTemporary:
-                rows.append((db.name, t.name))
+            if t.isTemporary:
+                continue
+            if only_this_warehouse and not (_location(spark, f"`{db.name}`.`{t.name}`") or "").startswith(root):
+                continue
+            rows.append((db.name, t.name))
     return spark.createDataFrame(sorted(rows), "database string, table_name string")
