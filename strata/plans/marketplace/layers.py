@@ -9,6 +9,7 @@ column and applies the declared types.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,26 +39,38 @@ def _summary(spark: SparkSession, warehouse: Warehouse, tables: list[str], as_of
     return out
 
 
-def load_bronze_frames(warehouse: Warehouse, frames: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
+def load_bronze_frames(
+    warehouse: Warehouse, frames: dict[str, DataFrame], as_of: dt.date, parallel: int = 4
+) -> DataFrame:
     """Write each export (already read as text) as a bronze table named after it.
 
-    Returns one row per table: ``table_name``, ``rows`` written, ``dat_ref_carga``.
+    The tables are independent, so up to ``parallel`` writes are submitted at
+    once and share the cluster. Returns one row per table: ``table_name``,
+    ``rows`` written, ``dat_ref_carga``.
     """
-    written = []
-    for name, df in frames.items():
-        stamped = stamp_load_date(df, as_of, LOAD_COLUMN, as_text=True)
+
+    def write(name: str) -> str:
+        stamped = stamp_load_date(frames[name], as_of, LOAD_COLUMN, as_text=True)
         warehouse.overwrite(stamped, "bronze", name, partition_by=LOAD_COLUMN, replace_schema=True)
-        written.append(name)
+        return name
+
+    names = list(frames)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names) or 1))) as pool:
+        written = list(pool.map(write, names))
     return _summary(warehouse.spark, warehouse, written, as_of)
 
 
-def load_bronze(spark: SparkSession, landing: str, warehouse: Warehouse, as_of: dt.date, multi_line: bool = True) -> DataFrame:
+def load_bronze(
+    spark: SparkSession, landing: str, warehouse: Warehouse, as_of: dt.date, multi_line: bool = True, parallel: int = 4
+) -> DataFrame:
     """Land every ``*.csv`` export of ``landing`` as a bronze table named after its stem.
 
     No exports at all is a successful run that writes nothing.
     """
-    frames = {stem: scan_csv_strings(spark, path, multi_line) for stem, path in find_sources(spark, landing).items()}
-    return load_bronze_frames(warehouse, frames, as_of)
+    sources = find_sources(spark, landing)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(sources) or 1))) as pool:
+        readers = dict(zip(sources, pool.map(lambda path: scan_csv_strings(spark, path, multi_line), sources.values())))
+    return load_bronze_frames(warehouse, readers, as_of, parallel)
 
 
 def silver_frame(bronze: DataFrame, source: str) -> DataFrame:
