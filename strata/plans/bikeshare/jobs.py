@@ -26,6 +26,7 @@ from strata.operators.quality import QualityError, assert_min_rows
 from strata.operators.shape import filter_equals, retain_recent
 from strata.operators.snapshots import latest_per_key, latest_snapshot, reject_conflicting_snapshots
 from strata.plans.bikeshare.feeds import BIKES, ENVELOPE, PRICING, STATION_STATUS, STATIONS, VEHICLE_TYPES, FeedSpec
+from strata.plans.runner import run_parallel
 from strata.sinks.tables import merge_newer_into
 from strata.sinks.warehouse import Warehouse
 
@@ -199,9 +200,13 @@ def write_current_state(warehouse: Warehouse, bronze: DataFrame, spec: FeedSpec)
     flat = flatten(bronze, spec).select(*spec.gold_names).dropDuplicates().persist()
     try:
         rows, null_keys, rejected = current_state(flat, spec, flattened=True)
-        warehouse.overwrite(rows, "gold", spec.gold_table)
-        warehouse.overwrite(null_keys, "gold", f"{spec.gold_table}_null_keys", replace_schema=True)
-        warehouse.overwrite(rejected, "gold", f"{spec.gold_table}_rejected_snapshots", replace_schema=True)
+        run_parallel(
+            [
+                lambda: warehouse.overwrite(rows, "gold", spec.gold_table),
+                lambda: warehouse.overwrite(null_keys, "gold", f"{spec.gold_table}_null_keys", replace_schema=True),
+                lambda: warehouse.overwrite(rejected, "gold", f"{spec.gold_table}_rejected_snapshots", replace_schema=True),
+            ]
+        )
     finally:
         flat.unpersist()
     return warehouse.read("gold", spec.gold_table)

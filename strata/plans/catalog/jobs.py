@@ -32,6 +32,7 @@ from strata.plans.catalog.entities import (
     raw_envelopes_schema,
     silver_table,
 )
+from strata.plans.runner import run_parallel
 from strata.sinks.tables import merge_newer_into
 from strata.sinks.warehouse import Warehouse
 
@@ -113,10 +114,12 @@ def load_bronze(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     # Parsed once and reused by the five per-type appends.
     envelopes = envelopes.checkpoint(eager=True)
     types = {r[0] for r in envelopes.select("type").distinct().limit(len(ENTITY_TYPES) + 100).collect()}
-    for entity in ENTITY_TYPES:
-        if entity in types:
-            warehouse.append(typed_envelopes(envelopes, entity), "bronze", bronze_table(entity), partition_by="type")
-    warehouse.append(rejected, "bronze", REJECTED)
+    appends = [
+        (lambda e=entity: warehouse.append(typed_envelopes(envelopes, e), "bronze", bronze_table(e), partition_by="type"))
+        for entity in ENTITY_TYPES
+        if entity in types
+    ]
+    run_parallel(appends + [lambda: warehouse.append(rejected, "bronze", REJECTED)])
     return envelopes
 
 

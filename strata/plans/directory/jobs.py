@@ -28,6 +28,7 @@ from strata.operators.shape import retain_recent
 from strata.operators.snapshots import SnapshotCheck, latest_per_key, reject_conflicting_snapshots
 from strata.operators.upsert import upsert_mapped
 from strata.plans.directory.cleaning import CLEAN_COLUMNS, RECORD_FIELDS, RECORD_SCHEMA, clean_records, load_day
+from strata.plans.runner import run_parallel
 from strata.sinks.tables import merge_newer_into, write_history_and_current
 from strata.sinks.warehouse import Warehouse
 
@@ -115,12 +116,16 @@ def merge_current(warehouse: Warehouse, current: DataFrame) -> None:
 def silver(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill history and current state from every landed day; return current."""
     wh = _warehouse(spark, "directory-silver")
-    history = history_rows(read_pages(spark, folder))
-    wh.overwrite(history, "silver", HISTORY, partition_by="date_ref_carga")
-    stored = wh.read("silver", HISTORY).select(*CLEAN_COLUMNS)
-    wh.overwrite(current_rows(stored), "silver", CURRENT, partition_by="date_ref_carga")
-    rejected = day_batches(read_pages(spark, folder)).rejected
-    wh.overwrite(rejected, "silver", "brewery_rejected_days")
+    pages = read_pages(spark, folder)
+
+    def history_and_current() -> None:
+        wh.overwrite(history_rows(pages), "silver", HISTORY, partition_by="date_ref_carga")
+        stored = wh.read("silver", HISTORY).select(*CLEAN_COLUMNS)
+        wh.overwrite(current_rows(stored), "silver", CURRENT, partition_by="date_ref_carga")
+
+    run_parallel(
+        [history_and_current, lambda: wh.overwrite(day_batches(pages).rejected, "silver", "brewery_rejected_days")]
+    )
     return wh.read("silver", CURRENT).select(*CLEAN_COLUMNS)
 
 

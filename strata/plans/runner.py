@@ -43,3 +43,15 @@ def run_steps(
         write_text(spark, marker, name)
         results.append((name, position, "done"))
     return spark.createDataFrame(results, "step string, position int, status string")
+
+
+def run_parallel(tasks: list[Callable[[], object]], parallel: int = 4) -> list[object]:
+    """Run independent Spark actions from a few threads so their jobs share the
+    cluster; results come back in task order and the first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tasks)))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
