@@ -80,3 +80,40 @@ def test_large_batches_split_into_bounded_envelopes(spark):
     assert all(r.ttl == 25 for r in big)
     summary = {r.source_file: (r.ttl, r.last_updated) for r in jobs.envelope_summary(jobs.stamp_batch_envelope(pages, max_records=10)).collect()}
     assert summary == {"2025-01-01/big.json": (25, 1735689600.0), "2025-01-02/small.json": (3, 1735776000.0)}
+
+
+def _day(spark, rows):
+    from strata.plans.directory.cleaning import RECORD_FIELDS
+
+    full = [r + (None,) * (len(RECORD_FIELDS) - len(r)) for r in rows]
+    return spark.createDataFrame(full, ", ".join(f"{f} string" for f in RECORD_FIELDS))
+
+
+def test_apply_day_keeps_history_and_current(spark, scratch):
+    import datetime as dt
+
+    from strata.sinks.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch)
+    d1, d2, d3 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 3)
+    # Made-up directory records: id, name, brewery_type.
+    assert jobs.apply_day(wh, _day(spark, [("a", "one", " Micro "), ("b", "two", "nano"), ("b", "two", "nano")]), d1).status == "applied"
+    assert jobs.apply_day(wh, _day(spark, [("a", "uno", "micro"), ("c", "three", "bar")]), d2).status == "applied"
+    assert jobs.apply_day(wh, _day(spark, [("a", "x", "bar"), ("a", "y", "bar")]), d3).status == "rejected"
+    assert jobs.apply_day(wh, _day(spark, []), d3).status == "empty"
+    current = {r.id: (r.name, r.brewery_type, r.date_ref_carga) for r in wh.read("silver", jobs.CURRENT).collect()}
+    assert current == {"a": ("Uno", "micro", d2), "b": ("Two", "nano", d1), "c": ("Three", "bar", d2)}
+    history = sorted((r.id, r.date_ref_carga) for r in wh.read("silver", jobs.HISTORY).collect())
+    assert history == [("a", d1), ("a", d2), ("b", d1), ("c", d2)]
+
+
+def test_overwrite_partitions_replaces_only_given_days(spark, scratch):
+    import datetime as dt
+
+    from strata.sinks.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch)
+    first = spark.createDataFrame([("a", dt.date(2025, 1, 1)), ("b", dt.date(2025, 1, 2))], "id string, d date")
+    wh.overwrite(first, "silver", "parts", partition_by="d")
+    wh.overwrite_partitions(spark.createDataFrame([("c", dt.date(2025, 1, 2))], "id string, d date"), "silver", "parts", "d")
+    assert sorted((r.id, r.d.day) for r in wh.read("silver", "parts").collect()) == [("a", 1), ("c", 2)]
