@@ -19,6 +19,7 @@ CASES = [
     ("silver_people", jobs.silver_people),
     ("silver_species", jobs.silver_species),
     ("silver_vehicles", jobs.silver_vehicles),
+    ("rejected_files", jobs.rejected_files),
 ]
 
 
@@ -52,3 +53,22 @@ def test_bad_file_is_rejected_and_others_load(spark, scratch):
 
 def test_rejected_files_report(spark, data_root):
     assert jobs.rejected_files(spark, str(data_root / "odd")).columns == ["source_file", "reason"]
+
+
+def test_files_that_are_not_envelope_arrays_are_rejected(spark):
+    import datetime as dt
+
+    landed = dt.datetime(2025, 1, 1)
+    # Made-up landed files for the test: valid, truncated, a bare object, an envelope without type.
+    files = spark.createDataFrame(
+        [
+            ("a.json", landed, '[{"type": "films", "data": [{"id": "a"}]}]'),
+            ("b.json", landed, '[{"type": "films", "data": ['),
+            ("c.json", landed, '{"type": "films"}'),
+            ("d.json", landed, '[{"data": []}]'),
+        ],
+        "source_file string, landed_at timestamp, content string",
+    )
+    envelopes, rejected = jobs.parse_files(files)
+    assert sorted(r.source_file for r in rejected.collect()) == ["b.json", "c.json", "d.json"]
+    assert [r.source_file for r in envelopes.collect()] == ["a.json"]
