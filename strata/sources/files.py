@@ -38,9 +38,13 @@ def scan_csv_strings(spark: SparkSession, path: str, multi_line: bool = True) ->
     an empty quoted field is an empty string. ``multi_line=False`` makes large
     files splittable when their fields hold no line breaks.
     """
+    # A NUL character as the NULL marker keeps the two empty spellings apart:
+    # an unquoted empty field reads NULL, a quoted one ("") the empty string.
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')

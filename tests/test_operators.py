@@ -373,3 +373,22 @@ def test_table_as_view(spark, scratch):
     wh.overwrite(spark.createDataFrame([("a", 1)], "k string, n long"), "silver", "viewed")
     assert wh.load("silver", "viewed", view_name="viewed_t", return_df=False) is None
     assert spark.sql("WITH t AS (SELECT * FROM viewed_t) SELECT sum(n) FROM t").first()[0] == 1
+
+
+def test_csv_export_keeps_text_intact(spark, scratch):
+    import os
+
+    from strata.sources.files import find_sources, scan_csv_strings
+
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/mkt_customers.csv", "w", encoding="utf-8") as f:
+        # Made-up export rows: a quoted line break, a doubled quote, padding, a leading zero and an empty field.
+        f.write('customer_id,zip,comment\n')
+        f.write('c1,01234,"line one\nline two"\n')
+        f.write('c2,00010,"say ""hi"" "\n')
+        f.write('c3,,""\n')
+    sources = find_sources(spark, f"{scratch}/landing")
+    assert list(sources) == ["mkt_customers"]
+    got = sorted(tuple(r) for r in scan_csv_strings(spark, sources["mkt_customers"]).collect())
+    assert got == [("c1", "01234", "line one\nline two"), ("c2", "00010", 'say "hi" '), ("c3", None, "")]
+    assert find_sources(spark, f"{scratch}/missing") == {}
