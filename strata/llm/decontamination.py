@@ -18,10 +18,10 @@ SHINGLE = 5
 #: Bits by which fingerprints of a passage and its item may differ. One changed word in
 #: fifty moves about four of the 64 bits.
 RADIUS = 11
-#: Seeds (24 bytes each) up to which their table is broadcast; beyond, the join shuffles.
-BROADCAST_SEEDS = 1_000_000
+#: Seeds (about 100 bytes each) up to which their table is broadcast; beyond, the join shuffles.
+BROADCAST_SEEDS = 200_000
 
-WORDS = r"filter(split(lower(text), '[ \\t\\n\\x0B\\f\\r]+'), w -> w != '')"
+WORDS = r"array_remove(split(lower(text), '[ \\t\\n\\x0B\\f\\r]+'), '')"
 SHINGLES = f"transform(sequence(0, size(words) - {SHINGLE}), i -> array_join(slice(words, i + 1, {SHINGLE}), ' '))"
 #: For each bit the sign of the votes of all words, as one 64-bit number.
 FINGERPRINT = """transform(array(transform(words, w -> xxhash64(w))), hashes ->
@@ -62,29 +62,27 @@ def find_passages(
         "benchmark-items",
     )
     # A match misses at most a fifth of an item's shingle weight, so it holds one of the heaviest fifth.
+    # Documents are probed for the longest word of each.
     seeds = stored(
         items.select("n", F.explode(F.slice(
             F.expr("sort_array(transform(shingles, (s, i) -> struct(length(s) AS weight, i AS place, s)), false)"),
             1, F.floor(F.size("shingles") * (100 - percent) / 100).cast("int") + 1,
-        )).alias("seed")).select(F.xxhash64(F.split("seed.s", " ")).alias("hash"), "seed.place", "n").distinct(),
+        )).alias("seed")).distinct()
+        .select("n", "seed.place", F.split("seed.s", " ").alias("seed"))
+        .withColumn("longest", F.expr("array_max(transform(seed, (w, i) -> struct(length(w) AS length, i AS nth, w AS word)))"))
+        .select("n", "place", "seed", "longest.nth", F.xxhash64("longest.word").alias("hash")),
         "benchmark-seeds",
     )
     seeds = F.broadcast(seeds) if seeds.count() <= BROADCAST_SEEDS else seeds
-    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
+    begin = F.greatest(F.lit(0), F.least(F.col("at") - F.col("nth") - F.col("place"), F.size("words") - F.col("n")))
     passages = (
-        docs.select("id", F.expr(WORDS).alias("words")).where(f"size(words) >= {SHINGLE}")
-        .select("id", F.size("words").alias("n_doc"), F.posexplode(F.expr(
-            f"transform(sequence(1, size(words) - {SHINGLE - 1}), i -> xxhash64(slice(words, i, {SHINGLE})))"
-        )).alias("at", "hash"))
-        .join(seeds, "hash")
-        .select("id", F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("n_doc") - F.col("n"))).alias("start"), "n")
-        .groupBy("id").agg(F.collect_set(F.struct("start", "n")).alias("places"))
-    )
-    passages = (
-        docs.join(passages, "id").select("id", F.expr(WORDS).alias("all"), "places")
-        .select("id", F.explode(F.expr(
-            "transform(places, p -> struct(p.start AS start, p.n AS n, slice(all, p.start + 1, p.n) AS words))"
-        )).alias("p")).select("id", "p.*")
+        docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
+        .select("id", F.expr(WORDS).alias("words"))
+        .select("id", "words", F.posexplode_outer("words").alias("at", "word"))
+        .join(seeds.withColumnRenamed("hash", "probe"), F.xxhash64("word") == F.col("probe"))
+        .where(f"at >= nth AND slice(words, greatest(at - nth, 0) + 1, {SHINGLE}) = seed")
+        .select("id", begin.alias("start"), "n", F.slice("words", begin + 1, F.col("n")).alias("words"))
+        .dropDuplicates(["id", "start", "n"])
         .select("id", "start", "n", F.expr(FINGERPRINT).alias("print"), F.expr(SHINGLES).alias("shingles"))
     )
     passages = passages.select("*", F.explode(_blocks("print")).alias("block"))
