@@ -21,18 +21,23 @@ WORDS = r"array_remove(split(text, '[ \\t\\n\\x0B\\f\\r]+'), '')"
 DUPLICATE_LINES = r"""transform(array(filter(split(text, '\\n'), l -> l RLIKE '[^ \\t\\n\\x0B\\f\\r]')),
     lines -> size(lines) - size(array_distinct(lines)))[0]"""
 
-#: Words inside five-word windows that occur twice or more. Windows are compared by hash; only
-#: texts with a repeated one sort them, and then count the words that the repeated ones cover.
-REPEATED_WORDS = f"""if(size(words) <= {WINDOW}, 0, transform(array(transform(
-        sequence(0, size(words) - {WINDOW}),
-        i -> xxhash64(words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4]))), hashes ->
-    if(size(array_distinct(hashes)) = size(hashes), 0,
-        transform(array(sort_array(transform(hashes, (h, i) -> struct(h, i)))), sorted ->
-            transform(array(sort_array(transform(filter(sorted, (x, k) ->
-                (k > 0 AND sorted[greatest(k - 1, 0)].h = x.h)
-                OR (k < size(sorted) - 1 AND sorted[least(k + 1, size(sorted) - 1)].h = x.h)), x -> x.i))), places ->
-                aggregate(places, struct(0 AS n, -{WINDOW} AS last),
-                    (s, p) -> struct(s.n + least({WINDOW}, p - s.last) AS n, p AS last), s -> s.n))[0])[0]))[0])"""
+#: Whether no window of five words occurs twice. Words hold no space, so the windows that begin at
+#: every fifth word can be cut out of the joined text, once for each of five first words.
+_WINDOW_TEXT = " ".join(["[^ ]++"] * WINDOW)
+_ALL_DIFFER = f"""size(array_distinct(concat({', '.join(
+    f"regexp_extract_all(array_join(slice(words, {k + 1}, size(words)), ' '), '{_WINDOW_TEXT}', 0)"
+    for k in range(WINDOW))}))) = size(words) - {WINDOW - 1}"""
+
+#: Words inside five-word windows that occur twice or more. Only texts with a repeated window sort
+#: the windows' hashes to find them, and then count the words that they cover.
+REPEATED_WORDS = f"""CASE WHEN size(words) <= {WINDOW} THEN 0 WHEN {_ALL_DIFFER} THEN 0 ELSE
+    transform(array(sort_array(transform(
+        sequence(0, size(words) - {WINDOW}), i -> struct(xxhash64(slice(words, i + 1, {WINDOW})) AS h, i)))), sorted ->
+        transform(array(sort_array(transform(filter(sorted, (x, k) ->
+            (k > 0 AND sorted[greatest(k - 1, 0)].h = x.h)
+            OR (k < size(sorted) - 1 AND sorted[least(k + 1, size(sorted) - 1)].h = x.h)), x -> x.i))), places ->
+            aggregate(places, struct(0 AS n, -{WINDOW} AS last),
+                (s, p) -> struct(s.n + least({WINDOW}, p - s.last) AS n, p AS last), s -> s.n))[0])[0] END"""
 
 MEASURES = {
     "n_words": "size(words)",
@@ -42,7 +47,6 @@ MEASURES = {
     "n_repeat_words": REPEATED_WORDS,
     "n_lines": r"size(split(text, '\\n'))",
     "n_capitals": "length(regexp_replace(text, '[^A-Z]+', ''))",
-    "n_letters": r"length(regexp_replace(text, '[^\\p{L}]+', ''))",
 }
 
 
@@ -67,7 +71,7 @@ RULES = (
     QualityRule("symbols", "5L * {n_symbols} > {n_words}"),
     QualityRule("word_length", "{word_chars} < 2L * {n_words} OR {word_chars} > 20L * {n_words}"),
     QualityRule("repeated_lines", "{n_lines} >= 10 AND 2L * {n_dup_lines} > {n_lines}"),
-    QualityRule("capitals", "3L * {n_capitals} > {n_letters}"),
+    QualityRule("capitals", "3L * {n_capitals} > {word_chars}"),
 )
 
 
