@@ -43,25 +43,27 @@ def _settle(linked: DataFrame, n_shards: int, quota: int, rounds: int) -> DataFr
         cells = linked.groupBy("group", "shard").count()
         load = {r[0]: r[1] for r in cells.groupBy("shard").agg(F.sum("count")).collect()}
         room = {s: max(0, quota - load.get(s, 0)) for s in range(n_shards)}
-        # a full shard attracts only the groups that have most members there already
-        open_ = F.array(*[F.lit(room[s] > 0) for s in range(n_shards)])
-        rank = F.struct(F.col("count"), F.xxhash64("group", "shard"), F.col("shard"))
+        # nearly full shards attract no more; ties are broken by hash, so that two copies don't just swap places
+        open_ = F.array(*[F.lit(room[s] > quota // 50) for s in range(n_shards)])
+        rank = lambda count, shard: F.struct(count.alias("count"), F.xxhash64("group", shard).alias("tie"))
         aims = cells.groupBy("group").agg(
-            F.max(F.when(F.get(open_, F.col("shard")), rank)).alias("best"), F.max(rank).alias("home")
-        ).select("group", F.col("best.shard").alias("aim"), F.col("home.shard").alias("home"))
+            F.max(F.when(F.get(open_, F.col("shard")), F.struct(rank(F.col("count"), F.col("shard")).alias("rank"), F.col("shard").alias("aim")))).alias("best"),
+            F.map_from_entries(F.collect_list(F.struct("shard", "count"))).alias("held"),
+        )
         placed = linked.join(aims, "group")
-        moves = placed.where("aim IS NOT NULL AND shard <> aim AND shard <> home")
-        wanted = {r[0]: r[1] for r in moves.groupBy("aim").count().collect()}
+        own = rank(F.element_at("held", F.col("shard")), F.col("shard"))
+        gains = F.coalesce(F.col("best.rank") > own, F.lit(False))
+        wanted = {r[0]: r[1] for r in placed.where(gains).groupBy("best.aim").count().collect()}
         if not wanted:
             break
         share = F.array(*[F.lit(min(1.0, room[s] / wanted.get(s, 1))) for s in range(n_shards)])
         drawn = F.pmod(F.xxhash64(F.lit(turn), "group", "id"), F.lit(1 << 30)) / float(1 << 30)
-        moving = F.coalesce((F.col("shard") != F.col("home")) & (drawn < F.get(share, F.col("aim"))), F.lit(False))
-        linked = placed.withColumn("shard", F.when(moving, F.col("aim")).otherwise(F.col("shard"))).drop("aim", "home").checkpoint()
+        moving = gains & (drawn < F.get(share, F.col("best.aim")))
+        linked = placed.withColumn("shard", F.when(moving, F.col("best.aim")).otherwise(F.col("shard"))).drop("best", "held").checkpoint()
     return linked
 
 
-def balanced_shards(docs: DataFrame, link: Column, n_shards: int = 16, rounds: int = 4) -> DataFrame:
+def balanced_shards(docs: DataFrame, link: Column, n_shards: int = 16, rounds: int = 8) -> DataFrame:
     """Add ``shard`` and ``slot``; shard sizes differ by one row at most.
 
     Rows with an equal non-NULL ``link`` are linked. Slots count from 0 without
