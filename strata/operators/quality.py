@@ -91,13 +91,14 @@ def reconcile_counts(counts: DataFrame, group_col: str, count_col: str, expected
     """Groups whose summed ``count_col`` differs from the expected total.
 
     ``expected`` has ``group_col`` and ``expected``; a group missing on
-    either side counts as zero there.
+    either side counts as zero there, and NULL is a group like any other.
     """
     got = counts.groupBy(group_col).agg(F.sum(count_col).alias("landed"))
+    wanted = expected.select(F.col(group_col).alias("__group"), "expected")
     return (
-        got.join(expected, group_col, "full_outer")
+        got.join(wanted, F.col(group_col).eqNullSafe(F.col("__group")), "full_outer")
         .select(
-            group_col,
+            F.coalesce(group_col, "__group").alias(group_col),
             F.coalesce("landed", F.lit(0)).cast("long").alias("landed"),
             F.coalesce("expected", F.lit(0)).cast("long").alias("expected"),
         )

@@ -14,19 +14,12 @@ from strata.functions.columns import format_label, percent_half_up
 from strata.operators.shape import fill_nulls
 
 
-# Most pivot columns a report may get; more means the column is not a category.
-MAX_PIVOT_VALUES = 1000
+def pivot_values(df: DataFrame, column: str) -> list:
+    """All distinct values of a pivot column: sorted, NULL last.
 
-
-def pivot_values(df: DataFrame, column: str, max_values: int = MAX_PIVOT_VALUES) -> list:
-    """The distinct values of a pivot column: sorted, NULL last.
-
-    This is one distributed ``distinct``; at most ``max_values + 1`` values
-    reach the driver, and more than ``max_values`` fails the report.
+    They become columns of the report, so they are few enough for the driver.
     """
-    values = [r[0] for r in df.select(column).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values; it cannot be a pivot column")
+    values = [r[0] for r in df.select(column).distinct().collect()]
     present = sorted(v for v in values if v is not None)
     return present + ([None] if any(v is None for v in values) else [])
 

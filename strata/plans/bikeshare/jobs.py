@@ -338,9 +338,9 @@ RETAIN_DAYS = {
 
 
 def poll_cycle(warehouse: Warehouse, landed: DataFrame, as_of: dt.date, cycle: str) -> DataFrame:
-    """One polling cycle: load the newly landed files, drop bronze snapshots
-    past each feed's retention, append each feed's newest snapshot to silver
-    and merge the new snapshots into gold.
+    """One polling cycle: load the newly landed files, append each feed's
+    newest snapshot to silver, merge the new snapshots into gold and then drop
+    bronze snapshots past each feed's retention.
 
     Feeds are independent steps: a feed whose newest snapshot has no rows is
     reported as failed and the other feeds still run. Returns one row per
@@ -349,29 +349,29 @@ def poll_cycle(warehouse: Warehouse, landed: DataFrame, as_of: dt.date, cycle: s
     from strata.plans.bikeshare.feeds import FEEDS
 
     log_rows = []
-    new = append_new_files(warehouse, landed)
+    append_new_files(warehouse, landed)
     log_rows.append((cycle, "bronze", "done"))
-    bronze = warehouse.read("bronze", BRONZE)
-    keep = F.lit(False)
-    for feed, days in RETAIN_DAYS.items():
-        cutoff = F.lit(as_of - dt.timedelta(days=days))
-        day = utc_date(F.col("last_updated_ts"))
-        keep = keep | ((F.col("type") == F.lit(feed)) & (day.isNull() | (day >= cutoff)))
-    keep = keep | ~F.col("type").isin(list(RETAIN_DAYS))
-    warehouse.replace(bronze.filter(keep), "bronze", BRONZE, partition_by="type")
-    log_rows.append((cycle, "retain", "done"))
     for feed, spec in FEEDS.items():
         try:
             append_newest_snapshot(warehouse, spec)
             log_rows.append((cycle, f"silver_{feed}", "done"))
         except QualityError as exc:
             log_rows.append((cycle, f"silver_{feed}", f"failed: {exc}"))
-        touched = new.filter(F.col("type") == F.lit(feed)).select("last_updated").distinct()
+        touched = landed.filter(F.col("type") == F.lit(feed)).select("last_updated").distinct()
         snapshots = warehouse.read("bronze", BRONZE).filter(F.col("type") == F.lit(feed)).join(
             touched, "last_updated", "left_semi"
         )
         apply_snapshots(warehouse, snapshots, spec)
         log_rows.append((cycle, f"gold_{feed}", "done"))
+    bronze = warehouse.read("bronze", BRONZE)
+    keep = F.lit(False)
+    for feed, days in RETAIN_DAYS.items():
+        cutoff = F.lit(as_of - dt.timedelta(days=days))
+        day = utc_date(F.col("last_updated_ts"))
+        keep = keep | ((F.col("type") == F.lit(feed)) & (day.isNull() | (day >= cutoff)))
+    keep = keep | ~F.col("type").isin(list(RETAIN_DAYS))
+    warehouse.replace(bronze.filter(keep), "bronze", BRONZE, partition_by="type")
+    log_rows.append((cycle, "retain", "done"))
     return warehouse.spark.createDataFrame(log_rows, "cycle string, step string, status string")
 
 

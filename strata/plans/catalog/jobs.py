@@ -61,18 +61,26 @@ def parse_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed files into envelope rows and rejected files.
 
     Envelope rows keep each entity as its JSON text for now; a file whose
-    text is not a JSON array of envelopes with a type and a data list is
-    rejected with a reason.
+    text is not a JSON array of envelopes with a type and a data list, or that
+    holds an envelope of an unknown type, is rejected with a reason.
     """
     distinct = files.select("source_file", "content").dropDuplicates(["source_file"])
-    parsed = distinct.select("source_file", F.from_json("content", raw_envelopes_schema()).alias("envs"))
+    # from_json also takes a bare object for an array, and ignores text after the array
+    is_array = F.col("content").rlike(r"(?s)^\s*\[.*\]\s*$")
+    parsed = distinct.select(
+        "source_file", F.when(is_array, F.from_json("content", raw_envelopes_schema())).alias("envs")
+    )
     valid = F.col("envs").isNotNull() & (F.size("envs") > 0) & F.forall(
         "envs", lambda e: e["type"].isNotNull() & e["data"].isNotNull()
     )
-    rejected = parsed.filter(~valid | valid.isNull()).select(
-        "source_file", F.lit("not a JSON array of envelopes with type and data").alias("reason")
+    valid = F.coalesce(valid, F.lit(False))
+    known = F.forall("envs", lambda e: e["type"].isin(*ENTITY_TYPES))
+    rejected = parsed.filter(~valid | ~known).select(
+        "source_file",
+        F.when(valid, F.lit("an envelope of an unknown type"))
+        .otherwise(F.lit("not a JSON array of envelopes with type and data")).alias("reason"),
     )
-    envelopes = parsed.filter(valid).select("source_file", F.explode("envs").alias("e")).select(
+    envelopes = parsed.filter(valid & known).select("source_file", F.explode("envs").alias("e")).select(
         "source_file",
         F.col("e.type").alias("type"),
         F.col("e.data").alias("raw_data"),
@@ -113,7 +121,7 @@ def load_bronze(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     envelopes, rejected = parse_files(new_files)
     # Parsed once and reused by the five per-type appends.
     envelopes = envelopes.checkpoint(eager=True)
-    types = {r[0] for r in envelopes.select("type").distinct().limit(len(ENTITY_TYPES) + 100).collect()}
+    types = {r[0] for r in envelopes.select("type").distinct().collect()}  # known types only
     appends = [
         (lambda e=entity: warehouse.append(typed_envelopes(envelopes, e), "bronze", bronze_table(e), partition_by="type"))
         for entity in ENTITY_TYPES
@@ -123,6 +131,19 @@ def load_bronze(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return envelopes
 
 
+def touched_snapshots(warehouse: Warehouse, files: DataFrame, entity: str) -> DataFrame | None:
+    """Bronze rows of all snapshots that ``files`` belong to, or None when they hold no such entity.
+
+    The files are looked up in bronze, not among those just added to it, so a
+    run that stopped between its two writes finds them again.
+    """
+    if not warehouse.exists("bronze", bronze_table(entity)):
+        return None
+    bronze = warehouse.read("bronze", bronze_table(entity))
+    touched = bronze.join(files.select("source_file").distinct(), "source_file", "left_semi").select("last_updated").distinct()
+    return None if touched.isEmpty() else bronze.join(touched, "last_updated", "left_semi")
+
+
 def bronze_summary(bronze: DataFrame) -> DataFrame:
     return bronze.select(
         "source_file", "type", "ttl", "version", "last_updated", "last_updated_ts",
@@ -233,25 +254,15 @@ def daily_run(warehouse: Warehouse, landed: DataFrame, run_day: dt.date, process
     """
     from strata.plans.runner import run_steps
 
-    state: dict[str, DataFrame] = {}
-
-    def bronze():
-        state["envelopes"] = load_bronze(warehouse, landed)
-
     def refresh(entity: str):
         def step():
-            envelopes = state.get("envelopes")
-            if envelopes is None:
-                return
-            touched = envelopes.filter(F.col("type") == F.lit(entity)).select("last_updated").distinct()
-            if touched.isEmpty():
-                return
-            snapshots = warehouse.read("bronze", bronze_table(entity)).join(touched, "last_updated", "left_semi")
-            apply_envelopes(warehouse, snapshots, entity, processed_at)
+            snapshots = touched_snapshots(warehouse, landed, entity)
+            if snapshots is not None:
+                apply_envelopes(warehouse, snapshots, entity, processed_at)
 
         return step
 
-    steps = [("bronze", bronze)] + [(f"silver_{e}", refresh(e)) for e in ENTITY_TYPES]
+    steps = [("bronze", lambda: load_bronze(warehouse, landed))] + [(f"silver_{e}", refresh(e)) for e in ENTITY_TYPES]
     return run_steps(warehouse, "catalog", run_day, steps)
 
 

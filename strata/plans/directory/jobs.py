@@ -285,47 +285,29 @@ def land_json_job(spark: SparkSession, folder: str) -> DataFrame:
     return landed.select(*RECORD_FIELDS, "load_date")
 
 
-def stamp_batch_envelope(pages: DataFrame, max_records: int = MAX_RECORDS_PER_FILE) -> DataFrame:
-    """Snapshot envelopes of the landed batches (one batch per file).
+def stamp_batch_envelope(pages: DataFrame) -> DataFrame:
+    """One snapshot envelope for each landed batch (one batch per file).
 
     Each envelope carries type ``breweries``, the batch's record count as
     ``ttl``, version 1.0, the load day's midnight UTC as epoch seconds and
-    the records in ``data``. A batch larger than ``max_records`` is split into
-    ``parts`` envelopes of about ``max_records`` records each (``part`` 0, 1,
-    ...), so no collected array grows with the size of one batch.
+    all the batch's records in ``data``, whatever their number.
     """
-    fields = [F.col(c) for c in RECORD_FIELDS]
-    sizes = pages.groupBy("source_file").agg(F.count(F.lit(1)).alias("ttl"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("ttl") / F.lit(max_records))).cast("long")
-    tagged = pages.join(sizes, "source_file", "inner").withColumn(
-        "part", F.pmod(F.xxhash64(*fields, F.monotonically_increasing_id()), parts)
-    ).withColumn("parts", parts)
-    return tagged.groupBy("source_file", "part").agg(
-        F.first("ttl").alias("ttl"),
-        F.first("parts").alias("parts"),
-        F.count(F.lit(1)).cast("long").alias("records"),
-        F.collect_list(F.struct(*fields)).alias("data"),
+    return pages.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("long").alias("ttl"),
+        F.collect_list(F.struct(*[F.col(c) for c in RECORD_FIELDS])).alias("data"),
     ).select(
         "source_file",
         F.lit("breweries").alias("type"),
-        F.col("ttl").cast("long").alias("ttl"),
+        "ttl",
         F.lit(1.0).alias("version"),
         (F.unix_date(load_day("source_file")).cast("double") * 86400.0).alias("last_updated"),
-        "part",
-        "parts",
-        "records",
         "data",
     )
 
 
 def envelope_summary(envelopes: DataFrame) -> DataFrame:
     """One row per landed batch: source_file, type, ttl, version, last_updated."""
-    return envelopes.groupBy("source_file").agg(
-        F.first("type").alias("type"),
-        F.first("ttl").alias("ttl"),
-        F.first("version").alias("version"),
-        F.first("last_updated").alias("last_updated"),
-    )
+    return envelopes.select("source_file", "type", "ttl", "version", "last_updated")
 
 
 def stamp_envelope_job(spark: SparkSession, folder: str) -> DataFrame:

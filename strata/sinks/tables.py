@@ -102,7 +102,7 @@ def register_tables(warehouse: Warehouse) -> DataFrame:
 
     Creates each layer database when missing, registers each table and its
     partitions, and reports one row per folder: ``database``, ``table_name``,
-    ``registered``. Running it again changes nothing; a folder that cannot be
+    ``registered``. Running it again adds partitions written since; a folder that cannot be
     read as a table is reported and does not stop the others.
     """
     spark = warehouse.spark
@@ -126,8 +126,10 @@ def register_tables(warehouse: Warehouse) -> DataFrame:
                         f"CREATE TABLE IF NOT EXISTS `{layer}`.`{table}` ({ddl}) USING {warehouse.fmt}"
                         f"{partitioned} LOCATION '{warehouse.path(layer, table)}'"
                     )
-                    if parts:
-                        spark.sql(f"ALTER TABLE `{layer}`.`{table}` RECOVER PARTITIONS")
+                if warehouse.partition_columns(layer, table):
+                    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+                spark.catalog.refreshTable(f"{layer}.{table}")
+                spark.table(f"{layer}.{table}").isEmpty()  # fails where the files can't be read
                 rows.append((layer, table, True))
             except Exception as exc:
                 log.warning("could not register %s.%s: %s", layer, table, exc)

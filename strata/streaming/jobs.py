@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from strata.plans.bikeshare import feeds as bike_feeds
 from strata.plans.bikeshare import jobs as bikeshare
 from strata.plans.catalog import jobs as catalog
-from strata.plans.catalog.entities import bronze_table as catalog_bronze
 from strata.plans.directory import jobs as directory
 from strata.plans.directory.cleaning import RECORD_SCHEMA, load_day
 from strata.sinks.warehouse import Warehouse
@@ -61,12 +60,11 @@ def bikeshare_current_state(
     """
 
     def batch(df: DataFrame, epoch: int) -> None:
-        new = bikeshare.append_new_files(warehouse, df)
-        if new.isEmpty():
-            return
+        bikeshare.append_new_files(warehouse, df)
         bronze = warehouse.read("bronze", bikeshare.BRONZE)
         for spec in specs:
-            touched = new.filter(F.col("type") == F.lit(spec.feed)).select("last_updated").distinct()
+            # from the batch itself: after a stop between the two writes its files are in bronze already
+            touched = df.filter(F.col("type") == F.lit(spec.feed)).select("last_updated").distinct()
             snapshots = bronze.filter(F.col("type") == F.lit(spec.feed)).join(touched, "last_updated", "left_semi")
             bikeshare.apply_snapshots(warehouse, snapshots, spec)
 
@@ -88,13 +86,10 @@ def catalog_current_state(
     """Keep bronze and the silver table of ``entity`` up to date as files land."""
 
     def batch(df: DataFrame, epoch: int) -> None:
-        envelopes = catalog.load_bronze(warehouse, df)
-        touched = envelopes.filter(F.col("type") == F.lit(entity)).select("last_updated").distinct()
-        if touched.isEmpty():
-            return
-        bronze = warehouse.read("bronze", catalog_bronze(entity))
-        snapshots = bronze.join(touched, "last_updated", "left_semi")
-        catalog.apply_envelopes(warehouse, snapshots, entity, processed_at)
+        catalog.load_bronze(warehouse, df)
+        snapshots = catalog.touched_snapshots(warehouse, df, entity)
+        if snapshots is not None:
+            catalog.apply_envelopes(warehouse, snapshots, entity, processed_at)
 
     run_available(text_file_stream(warehouse.spark, landing), batch, checkpoint)
 
@@ -114,11 +109,13 @@ def directory_current_state(warehouse: Warehouse, landing: str, checkpoint: str)
             stored = warehouse.read("bronze", directory.LANDING).select("source_file").distinct()
             records = records.join(stored, "source_file", "left_anti")
         records = records.checkpoint(eager=True)
-        if records.isEmpty():
+        if not records.isEmpty():
+            warehouse.append(records, "bronze", directory.LANDING)
+        if not warehouse.exists("bronze", directory.LANDING):
             return
-        warehouse.append(records, "bronze", directory.LANDING)
         landing_rows = warehouse.read("bronze", directory.LANDING)
-        touched = records.select(load_day("source_file").alias("__day")).distinct()
+        # from the batch itself: after a stop between the writes its records are stored already
+        touched = df.select(load_day("source_file").alias("__day")).distinct()
         day_rows = landing_rows.join(touched, load_day("source_file") == F.col("__day"), "left_semi")
         history = directory.history_rows(day_rows).checkpoint(eager=True)
         warehouse.overwrite_partitions(history, "silver", directory.HISTORY, "date_ref_carga")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from strata.plans.catalog import jobs
 from strata.plans.sql import reference_sql
 from strata.sinks.warehouse import Warehouse

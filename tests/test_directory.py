@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duckdb_rows
+from row_compare import assert_same_rows, duckdb_rows
 from strata.plans.directory import jobs
 from strata.plans.sql import reference_sql
 

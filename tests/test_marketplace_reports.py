@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from strata.plans.marketplace import jobs
 from strata.plans.sql import reference_sql
 
