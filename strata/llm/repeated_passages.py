@@ -26,7 +26,7 @@ ANCHOR = 8
 #: Documents with neighbouring ids that are handled together.
 BLOCK_IDS = 1024
 #: Documents whose anchors fill one bucket, about.
-BUCKET_DOCS = 2000
+BUCKET_DOCS = 250
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -151,7 +151,8 @@ def _segments(n_buckets: int):
             rows.append((
                 int(bucket[part[0]]), int(block.ids[0] // BLOCK_IDS), part.astype(np.int32).tobytes(),
                 block.ids[block.row[block.lead[part]]].astype(np.int64).tobytes(),
-                np.array([len(x) for x in texts], np.int32).tobytes(), b"".join(texts),
+                np.array([len(x) for x in texts], np.int32).tobytes(),
+                pa.compress(b"".join(texts), codec="zstd", asbytes=True),
             ))
         return pa.Table.from_batches([_batch(["bucket", "block", "segments", "docs", "sizes", "bytes"], "llbbbb", rows)])
 
@@ -193,8 +194,9 @@ def _earlier(table: pa.Table) -> pa.Table:
     column = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
     segment, doc, size = column("segments", np.int32), column("docs", np.int64), column("sizes", np.int32)
     block = np.repeat(table.column("block").to_numpy(), [len(x) for x in segment])
+    packed = zip(table.column("bytes").to_pylist(), size, strict=True)
+    text = np.frombuffer(b"".join(pa.decompress(x, int(n.sum()), codec="zstd", asbytes=True) for x, n in packed), np.uint8)
     segment, doc, size = np.concatenate(segment), np.concatenate(doc), np.concatenate(size).astype(np.int64)
-    text = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8)
     begin = np.cumsum(size) - size
     order = np.argsort(doc, kind="stable")
     segment, doc, size, begin, block = (x[order] for x in (segment, doc, size, begin, block))
