@@ -152,9 +152,9 @@ def _segments(n_buckets: int):
                 int(bucket[part[0]]), int(block.ids[0] // BLOCK_IDS), part.astype(np.int32).tobytes(),
                 block.ids[block.row[block.lead[part]]].astype(np.int64).tobytes(),
                 np.array([len(x) for x in texts], np.int32).tobytes(),
-                pa.compress(b"".join(texts), codec="zstd", asbytes=True),
+                block.anchor[block.lead[part]].tobytes(), pa.compress(b"".join(texts), codec="zstd", asbytes=True),
             ))
-        return pa.Table.from_batches([_batch(["bucket", "block", "segments", "docs", "sizes", "bytes"], "llbbbb", rows)])
+        return pa.Table.from_batches([_batch(["bucket", "block", "segments", "docs", "sizes", "anchors", "bytes"], "llbbbbb", rows)])
 
     return run
 
@@ -190,26 +190,45 @@ def previous_factors(text: np.ndarray, starts: np.ndarray, docs: np.ndarray) ->
 
 
 def _earlier(table: pa.Table) -> pa.Table:
-    """For each block, the strings in its segments that an earlier document has: segment, place, count."""
+    """For each block, the strings in its segments that an earlier document has: segment, place, count.
+
+    A segment that an earlier document has whole needs no search, nor does one
+    whose anchor no other segment has. The rest are searched in suffix order.
+    """
     column = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-    segment, doc, size = column("segments", np.int32), column("docs", np.int64), column("sizes", np.int32)
+    segment, doc, size, anchor = column("segments", np.int32), column("docs", np.int64), column("sizes", np.int32), column("anchors", np.uint64)
     block = np.repeat(table.column("block").to_numpy(), [len(x) for x in segment])
     packed = zip(table.column("bytes").to_pylist(), size, strict=True)
-    text = np.frombuffer(b"".join(pa.decompress(x, int(n.sum()), codec="zstd", asbytes=True) for x, n in packed), np.uint8)
-    segment, doc, size = np.concatenate(segment), np.concatenate(doc), np.concatenate(size).astype(np.int64)
+    raw = b"".join(pa.decompress(x, int(n.sum()), codec="zstd", asbytes=True) for x, n in packed)
+    segment, doc, size, anchor = (np.concatenate(x) for x in (segment, doc, size, anchor))
+    size = size.astype(np.int64)
     begin = np.cumsum(size) - size
     order = np.argsort(doc, kind="stable")
-    segment, doc, size, begin, block = (x[order] for x in (segment, doc, size, begin, block))
-    place = np.cumsum(size) - size
-    text = text[np.arange(len(text)) + np.repeat(begin - place, size)]
+    segment, doc, size, begin, block, anchor = (x[order] for x in (segment, doc, size, begin, block, anchor))
     counts = size - LENGTH + 1
-    of = np.repeat(np.arange(len(size)), counts)
-    nth = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hit = previous_factors(text, place[of] + nth, doc[of])
-    edge = np.flatnonzero(hit & (np.concatenate(([True], ~hit[:-1])) | (nth == 0)))
-    stop = np.flatnonzero(hit & (np.concatenate((~hit[1:], [True])) | (nth == counts[of] - 1)))
-    found = np.stack([segment[of[edge]], nth[edge], stop - edge + 1], axis=1).astype(np.int32)
-    home = block[of[edge]]
+
+    first: dict[bytes, int] = {}
+    lead = np.array([
+        first.setdefault(raw[a : a + n], k) for k, (a, n) in enumerate(zip(begin.tolist(), size.tolist(), strict=True))
+    ], np.int64)
+    whole = np.flatnonzero(doc[lead] < doc)
+    own = np.flatnonzero(lead == np.arange(len(lead)))
+    own = own[np.argsort(anchor[own], kind="stable")]
+    same = anchor[own][1:] == anchor[own][:-1]
+    own = np.sort(own[np.concatenate((same, [False])) | np.concatenate(([False], same))]) if len(own) else own
+
+    found, home = [np.stack([segment[whole], np.zeros(len(whole), np.int64), counts[whole]], axis=1)], [block[whole]]
+    if len(own):
+        text = np.frombuffer(b"".join(raw[a : a + n] for a, n in zip(begin[own].tolist(), size[own].tolist(), strict=True)), np.uint8)
+        place = np.cumsum(size[own]) - size[own]
+        of = np.repeat(np.arange(len(own)), counts[own])
+        nth = np.arange(len(of)) - np.repeat(np.cumsum(counts[own]) - counts[own], counts[own])
+        hit = previous_factors(text, place[of] + nth, doc[own][of])
+        edge = np.flatnonzero(hit & (np.concatenate(([True], ~hit[:-1])) | (nth == 0)))
+        stop = np.flatnonzero(hit & (np.concatenate((~hit[1:], [True])) | (nth == counts[own][of] - 1)))
+        found.append(np.stack([segment[own][of[edge]], nth[edge], stop - edge + 1], axis=1))
+        home.append(block[own][of[edge]])
+    found, home = np.concatenate(found).astype(np.int32), np.concatenate(home)
     order = np.argsort(home, kind="stable")
     found, home = found[order], home[order]
     cuts = [0, *(np.flatnonzero(np.diff(home)) + 1).tolist(), len(home)] if len(home) else [0]
@@ -269,7 +288,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = stored(anchors.groupBy("bucket").applyInArrow(_shared_anchors, answer), "shared-anchors")
     blocks = docs.withColumn("block", F.floor(F.col("id") / BLOCK_IDS).cast("long"))
     segments = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        _segments(n_buckets), "bucket long, block long, segments binary, docs binary, sizes binary, bytes binary"
+        _segments(n_buckets), "bucket long, block long, segments binary, docs binary, sizes binary, anchors binary, bytes binary"
     )
     hits = segments.groupBy("bucket").applyInArrow(_earlier, answer)
     return blocks.groupBy("block").cogroup(shared.union(hits).groupBy("block")).applyInArrow(
