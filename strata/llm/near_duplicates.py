@@ -26,6 +26,8 @@ PLACES = 1 << 18
 #: a pair of similarity 0.8 shares none of them in 1 of 20 million cases. The fine ones, made
 #: for those documents only, leave few pairs below the threshold and lose 1 in 2 million above.
 COARSE, FINE = (32, 4), (128, 10)
+#: Members of a band that the others are compared with, for each turn.
+PIVOTS = (1, 4)
 #: Coordinates held at a time.
 BLOCK = 1 << 17
 
@@ -140,12 +142,34 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
+def _split_bands(members: DataFrame, edges: DataFrame | None) -> DataFrame:
+    """Add ``component`` and keep the members of bands that hold several components."""
+    if edges is None:
+        members = members.withColumn("component", F.col("id"))
+    else:
+        members = members.join(components(edges), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(split.where("low < high").select("band"), "band")
+
+
+def _rare_first(sets: DataFrame, percent: int) -> DataFrame:
+    """``(id, place, shingle)``: the rarest shingles of each set, as many as may be the first that a similar set has too."""
+    each = sets.select("id", "n", F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").count()
+    ordered = each.join(counts, "shingle").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("order"))
+    length = F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1
+    rare = ordered.select("id", F.posexplode(F.slice("order", 1, length)).alias("place", "rare"))
+    return rare.where("rare.count > 1").select("id", "place", "rare.shingle")
+
+
 def _links(docs: DataFrame, one_per_set: DataFrame, width: int, percent: int) -> DataFrame:
     """``(id, component)`` of all shingle sets that are similar to another one.
 
-    Members of a band are first compared with its smallest member only. Pairs
-    of the members that this leaves in different components follow, so a large
-    group of copies costs one comparison a member, not one a pair.
+    In each turn, a few pivots of every band are compared with the members that
+    are not in their component yet, and then leave the band. Members of bands that
+    still hold several components are compared where, with the rarest shingles
+    first, a shared one comes early enough in both for the sets to be similar.
+    A large group of copies thus costs a few comparisons a member, not one a pair.
     """
     coarse = one_per_set.select("id", F.explode("bands").alias("band"))
     shared = coarse.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
@@ -156,27 +180,26 @@ def _links(docs: DataFrame, one_per_set: DataFrame, width: int, percent: int) ->
         .select("id", F.size("found.shingles").alias("n"), "found.*"),
         "shingle-sets",
     )
-    members = sets.select("id", "n", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    members = stored(members.join(hubs.select("band", "hub"), "band"), "band-members")
-    near = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-    sizes = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"))
-    first = (
-        members.where("hub < id").select(F.col("id").alias("a"), "n", F.col("hub").alias("b")).distinct()
-        .join(sizes, "b").where(near)
-    )
-    edges = _similar(first.select("a", "b"), sets, percent).checkpoint()
-    grouped = members.join(components(edges), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = grouped.join(split.where("low < high").select("band"), "band").select("band", "id", "n", "component", "hub")
-    rest = rest.checkpoint()
-    other = rest.select("band", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("other"))
-    second = (
-        rest.join(other, "band")
-        .where(near & (F.col("component") < F.col("other")) & (F.col("id") != F.col("hub")) & (F.col("b") != F.col("hub")))
-        .select(F.col("id").alias("a"), "b").distinct()
-    )
-    return components(edges.union(_similar(second, sets, percent)))
+
+    def linked(members: DataFrame, others: DataFrame, on: str, early: Column = F.lit(True)) -> DataFrame:
+        others = others.select(on, *[F.col(c).alias(f"{c}_b") for c in others.columns if c != on])
+        near = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
+        pairs = members.join(others, on).where(near & (F.col("component") != F.col("component_b")) & early)
+        return _similar(pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct(), sets, percent)
+
+    members, edges = sets.select("id", "n", F.explode("bands").alias("band")), None
+    for pivots in PIVOTS:
+        members = stored(_split_bands(members, edges).select("band", "id", "n", "component"), "band-members")
+        chosen = members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(pivots))).agg(F.min(F.struct("id", "n", "component")).alias("pivot"))
+        chosen = chosen.select("band", "pivot.*")
+        found = linked(members, chosen, "band")
+        edges = (found if edges is None else edges.union(found)).checkpoint()
+        members = members.select("band", "id", "n").join(chosen.select("band", "id"), ["band", "id"], "left_anti")
+    left = _split_bands(members, edges).select("id", "n", "component").distinct().checkpoint()
+    rare = _rare_first(sets.join(left.select("id"), "id", "left_semi"), percent).join(left, "id").checkpoint()
+    common = F.ceil(percent * (F.col("n") + F.col("n_b")) / (100 + percent))
+    early = (F.col("id") < F.col("id_b")) & (F.col("place") <= F.col("n") - common) & (F.col("place_b") <= F.col("n_b") - common)
+    return components(edges.union(linked(rare, rare, "shingle", early)))
 
 
 def near_duplicates(
