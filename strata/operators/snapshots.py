@@ -29,13 +29,13 @@ def latest_load(df: DataFrame, load_col: str = "dat_ref_carga", pattern: str = "
     """Keep the rows of the newest load date and (by default) drop the load column.
 
     The load column holds text; it is compared as a date parsed with
-    ``pattern``. The newest date comes from a one-row aggregate that is
-    broadcast back, so a table partitioned by the load column is pruned to
-    that partition at run time.
+    ``pattern``. The newest date is fetched first, from that column alone, and
+    then stands in the filter, so a table partitioned by the load column is
+    read from that partition only.
     """
     load_date = parse_date(F.col(load_col), pattern)
-    newest = df.select(load_date.alias("__newest")).agg(F.max("__newest").alias("__newest"))
-    out = df.join(F.broadcast(newest), load_date == F.col("__newest"), "inner").drop("__newest")
+    newest = df.select(F.max(load_date)).first()[0]
+    out = df.filter(load_date == F.lit(newest).cast("date"))
     return out.drop(load_col) if drop else out
 
 
@@ -43,14 +43,15 @@ def latest_snapshot(df: DataFrame, ts_col: str, group_cols: str | list[str] | No
     """All rows at the greatest ``ts_col`` of the table, or of each group.
 
     This is per table or per feed, not per key: every entry of the newest
-    snapshot is kept. An empty input gives no rows. The global case joins a
-    one-row aggregate that is broadcast; the grouped case joins one row per
-    group and leaves the join strategy to adaptive execution.
+    snapshot is kept. An empty input gives no rows. The global case fetches the
+    greatest value first, from that column alone, and filters on it, so the scan
+    skips older row groups; the grouped case joins one row per group and leaves
+    the join strategy to adaptive execution.
     """
     groups = _names(group_cols) if group_cols else []
     if not groups:
-        newest = df.agg(F.max(ts_col).alias("__newest"))
-        return df.join(F.broadcast(newest), F.col(ts_col) == F.col("__newest"), "inner").drop("__newest")
+        newest = df.select(F.max(ts_col)).first()[0]
+        return df.filter(F.col(ts_col) == F.lit(newest).cast(df.schema[ts_col].dataType))
     newest = df.groupBy(*[F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)]).agg(
         F.max(ts_col).alias("__newest")
     )

@@ -216,12 +216,26 @@ def apply_snapshots(warehouse: Warehouse, envelopes: DataFrame, spec: FeedSpec)
     """Incremental gold update from a batch of envelopes (any order, replays allowed).
 
     Within the batch each key keeps its newest accepted entry; against the
-    stored table a row is replaced only by an entry at least as new.
+    stored table a row is replaced only by an entry at least as new. Rows of a
+    snapshot that a late file makes conflicting are withdrawn.
     """
-    rows, _, _ = current_state(envelopes, spec)
+    rows, _, rejected = current_state(envelopes, spec)
     merge_newer_into(
         warehouse, rows, "gold", spec.gold_table, spec.key, "last_updated", schema=gold_schema(warehouse.spark, spec)
     )
+    withdraw_snapshots(warehouse, rejected, spec)
+
+
+def withdraw_snapshots(warehouse: Warehouse, rejected: DataFrame, spec: FeedSpec) -> None:
+    """Give the keys whose gold row is from a rejected snapshot their entry of
+    the newest other snapshot in bronze; keys without one leave the table."""
+    gold = warehouse.read("gold", spec.gold_table)
+    stale = gold.join(rejected, "last_updated", "left_semi").select(spec.key).checkpoint()
+    if stale.isEmpty():
+        return
+    rows, _, _ = current_state(warehouse.read("bronze", BRONZE), spec)
+    kept = gold.join(stale, spec.key, "left_anti").unionByName(rows.join(stale, spec.key, "left_semi"))
+    warehouse.replace(kept.select(*gold.columns), "gold", spec.gold_table)
 
 
 # ------------------------------------------------------------------ registered jobs

@@ -111,6 +111,24 @@ def merge_current(warehouse: Warehouse, current: DataFrame) -> None:
     merge_newer_into(warehouse, current, "silver", CURRENT, "id", "date_ref_carga", partition_by="date_ref_carga")
 
 
+def withdraw_days(warehouse: Warehouse, rejected: DataFrame) -> None:
+    """Take days that a late file makes conflicting out of history, and give their
+    ids in the current table the record of the newest day that is left.
+
+    History comes last: after a stop in between, the next run finds the same days.
+    """
+    days = rejected.select(F.col("load_date").alias("date_ref_carga")).checkpoint()
+    stored, current = warehouse.read("silver", HISTORY), warehouse.read("silver", CURRENT)
+    stale = current.join(days, "date_ref_carga", "left_semi").select("id").checkpoint()
+    history = stored.join(days, "date_ref_carga", "left_anti")
+    if not stale.isEmpty():
+        kept = current.join(days, "date_ref_carga", "left_anti").select(*CLEAN_COLUMNS)
+        fresh = current_rows(history.join(stale, "id", "left_semi").select(*CLEAN_COLUMNS))
+        warehouse.replace(kept.unionByName(fresh), "silver", CURRENT, partition_by="date_ref_carga")
+    if not stored.join(days, "date_ref_carga", "left_semi").isEmpty():
+        warehouse.replace(history, "silver", HISTORY, partition_by="date_ref_carga")
+
+
 # ------------------------------------------------------------------ silver jobs
 
 def silver(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,11 +128,10 @@ def order_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Orders joined to payments, after a NULL and uniqueness report on order_id."""
     joined = reports.order_payments(_typed(spark, folder, "mkt_orders"), _typed(spark, folder, "mkt_payments"))
     wh = _warehouse(spark, "marketplace-order-payments")
+    profile = reports.check_order_key(joined)  # before anything is replaced
     wh.overwrite(joined, "silver", "order_payments")
-    stored = wh.read("silver", "order_payments")
-    profile = reports.check_order_key(stored)
     wh.overwrite(profile, "gold", "order_payments_quality")
-    return stored
+    return wh.read("silver", "order_payments")
 
 
 def seller_avg_delivery(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,9 +117,11 @@ def directory_current_state(warehouse: Warehouse, landing: str, checkpoint: str)
         # from the batch itself: after a stop between the writes its records are stored already
         touched = df.select(load_day("source_file").alias("__day")).distinct()
         day_rows = landing_rows.join(touched, load_day("source_file") == F.col("__day"), "left_semi")
-        history = directory.history_rows(day_rows).checkpoint(eager=True)
+        days = directory.day_batches(day_rows)
+        history = directory.clean_records(days.accepted).checkpoint(eager=True)
         warehouse.overwrite_partitions(history, "silver", directory.HISTORY, "date_ref_carga")
         current = directory.current_rows(history)
         directory.merge_current(warehouse, current)
+        directory.withdraw_days(warehouse, days.rejected)
 
     run_available(file_stream(warehouse.spark, landing, schema), batch, checkpoint)

@@ -85,7 +85,19 @@ def test_newest_load_prunes_to_one_date(spark, scratch):
     out.collect()
     plan = plan_of(out)
     assert_jvm_only(plan)
-    assert "dynamicpruning" in plan.lower() or "BroadcastHashJoin" in plan
+    assert "PartitionFilters: [(gettimestamp(dat_ref_carga" in plan
+    assert "2025-01-02" in out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_newest_snapshot_stands_in_the_scan(spark, sf001, scratch):
+    wh = Warehouse(spark, scratch)
+    bikeshare.append_new_files(wh, bikeshare.read_feed_files(spark, sf001))
+    bronze = wh.read("bronze", bikeshare.BRONZE)
+    newest = bronze.filter("type = 'bike_status'").selectExpr("max(last_updated)").first()[0]
+    plan = plan_of(bikeshare.newest_rows(bronze, BIKES))
+    pushed = plan[plan.index("PushedFilters:"):].split("ReadSchema")[0]
+    assert f"EqualTo(last_updated,{newest}" in pushed
 
 
 def test_directory_current_state_plan(spark, sf001):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.bikeshare import jobs as bikeshare
 from strata.plans.bikeshare.feeds import BIKES
+from strata.plans.directory import jobs as directory
 from strata.sinks.warehouse import Warehouse
 from strata.streaming import jobs as streaming
 
@@ -52,3 +53,38 @@ def test_ingest_restart_without_new_files_adds_nothing(spark, scratch):
     first = streaming.bikeshare_ingest(wh, landing, checkpoint).count()
     again = streaming.bikeshare_ingest(wh, landing, checkpoint).count()
     assert first == again == 1
+
+
+def test_late_conflict_withdraws_the_snapshot(spark, scratch):
+    landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
+    wh = Warehouse(spark, f"{scratch}/wh")
+    land(landing, "b_100.json", 100, [bike("x", 1.0)])
+    land(landing, "b_200_z0.json", 200, [bike("x", 2.0), bike("y", 2.0)])
+    streaming.bikeshare_current_state(wh, landing, checkpoint, [BIKES])
+    land(landing, "b_200_z1.json", 200, [bike("y", 9.0)])
+    streaming.bikeshare_current_state(wh, landing, checkpoint, [BIKES])
+    columns = BIKES.gold_names
+    batch, _, _ = bikeshare.current_state(wh.read("bronze", bikeshare.BRONZE), BIKES)
+    stream = wh.read("gold", BIKES.gold_table)
+    assert stream.select(*columns).collect() == batch.select(*columns).collect()
+    assert [(r.bike_id, r.last_updated) for r in stream.collect()] == [("x", 100)]
+
+
+def test_late_conflict_withdraws_the_directory_day(spark, scratch):
+    landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
+    wh = Warehouse(spark, f"{scratch}/wh")
+
+    def land_day(name, rows):  # made-up records
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write(json.dumps([{"id": i, "name": n, "country": "Ireland"} for i, n in rows]))
+
+    land_day("2025-12-01/a.json", [("x", "old")])
+    land_day("2025-12-02/a.json", [("x", "new"), ("y", "new")])
+    streaming.directory_current_state(wh, landing, checkpoint)
+    assert wh.read("silver", directory.HISTORY).count() == 3
+    land_day("2025-12-02/b.json", [("y", "other")])
+    streaming.directory_current_state(wh, landing, checkpoint)
+    for table in (directory.HISTORY, directory.CURRENT):
+        assert [(r.id, str(r.date_ref_carga)) for r in wh.read("silver", table).collect()] == [("x", "2025-12-01")]
