@@ -98,8 +98,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """``(id, component)`` for undirected edges ``(a, b)``; the component is its smallest id.
+def stars(edges: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` from the smallest id ``a`` of each component to its other ids, for undirected edges.
 
     Every node with its neighbours is turned into a star around the smallest
     of them, first over its larger neighbours, then over the smaller ones, until
@@ -118,8 +118,13 @@ def components(edges: DataFrame) -> DataFrame:
         edges = ordered(
             large.join(low, "b").select(F.col("low").alias("a"), F.explode(F.array("a", "b")).alias("b"))
         ).checkpoint()
-    return edges.select(F.col("b").alias("id"), F.col("a").alias("component")).union(
-        edges.select("a", "a").distinct()
+    return edges
+
+
+def components(star_edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for the edges that :func:`stars` returns."""
+    return star_edges.select(F.col("b").alias("id"), F.col("a").alias("component")).union(
+        star_edges.select("a", "a").distinct()
     )
 
 
@@ -193,13 +198,13 @@ def _links(docs: DataFrame, one_per_set: DataFrame, width: int, percent: int) ->
         chosen = members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(pivots))).agg(F.min(F.struct("id", "n", "component")).alias("pivot"))
         chosen = chosen.select("band", "pivot.*")
         found = linked(members, chosen, "band")
-        edges = (found if edges is None else edges.union(found)).checkpoint()
+        edges = stars(found if edges is None else edges.union(found))
         members = members.select("band", "id", "n").join(chosen.select("band", "id"), ["band", "id"], "left_anti")
     left = _split_bands(members, edges).select("id", "n", "component").distinct().checkpoint()
     rare = _rare_first(sets.join(left.select("id"), "id", "left_semi"), percent).join(left, "id").checkpoint()
     common = F.ceil(percent * (F.col("n") + F.col("n_b")) / (100 + percent))
     early = (F.col("id") < F.col("id_b")) & (F.col("place") <= F.col("n") - common) & (F.col("place_b") <= F.col("n_b") - common)
-    return components(edges.union(linked(rare, rare, "shingle", early)))
+    return components(stars(edges.union(linked(rare, rare, "shingle", early))))
 
 
 def near_duplicates(
