@@ -16,14 +16,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.context import run_folder
 from strata.functions.columns import epoch_to_timestamp, utc_date
 from strata.operators.quality import QualityError, assert_min_rows
-from strata.operators.shape import filter_equals, retain_recent
+from strata.operators.shape import filter_equals
 from strata.operators.snapshots import latest_per_key, latest_snapshot, reject_conflicting_snapshots
 from strata.plans.bikeshare.feeds import BIKES, ENVELOPE, PRICING, STATION_STATUS, STATIONS, VEHICLE_TYPES, FeedSpec
 from strata.plans.runner import run_parallel
@@ -33,6 +33,8 @@ from strata.sinks.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 BRONZE = "bike_feeds"
+
+
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landed feed files table ``bike_feed_files`` of a folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/bike_feed_files.parquet")
@@ -106,6 +108,13 @@ def newest_snapshot_date(bronze: DataFrame) -> dt.date:
     return row["d"] if row and row["d"] else dt.date(1970, 1, 1)
 
 
+def _retain(warehouse: Warehouse, keep: Column) -> None:
+    """Drop bronze rows that ``keep`` rules out; without any, the table is not written again."""
+    bronze = warehouse.read("bronze", BRONZE)
+    if not bronze.filter(~keep).isEmpty():
+        warehouse.replace(bronze.filter(keep), "bronze", BRONZE, partition_by="type")
+
+
 def retain_recent_job(spark: SparkSession, folder: str, n_days: int = 7) -> DataFrame:
     """Load bronze, then drop snapshots dated before the run date minus ``n_days``.
 
@@ -116,8 +125,7 @@ def retain_recent_job(spark: SparkSession, folder: str, n_days: int = 7) -> Data
     append_new_files(wh, read_feed_files(spark, folder))
     bronze = wh.read("bronze", BRONZE)
     as_of = newest_snapshot_date(bronze)
-    kept = retain_recent(bronze, utc_date(F.col("last_updated_ts")), as_of, n_days)
-    wh.replace(kept, "bronze", BRONZE, partition_by="type")
+    _retain(wh, F.coalesce(utc_date(F.col("last_updated_ts")) >= F.lit(as_of - dt.timedelta(days=n_days)), F.lit(True)))
     return bronze_summary(wh.read("bronze", BRONZE))
 
 
@@ -337,8 +345,6 @@ def gold_vehicle_types(spark: SparkSession, folder: str) -> DataFrame:
     return _gold(spark, folder, VEHICLE_TYPES)
 
 
-
-
 # ------------------------------------------------------------------ poll cycle
 
 # Days of bronze kept per feed: a week for the 20-minute feeds, two days for the daily ones.
@@ -377,14 +383,10 @@ def poll_cycle(warehouse: Warehouse, landed: DataFrame, as_of: dt.date, cycle: s
         )
         apply_snapshots(warehouse, snapshots, spec)
         log_rows.append((cycle, f"gold_{feed}", "done"))
-    bronze = warehouse.read("bronze", BRONZE)
-    keep = F.lit(False)
+    day, expired = utc_date(F.col("last_updated_ts")), F.lit(False)
     for feed, days in RETAIN_DAYS.items():
-        cutoff = F.lit(as_of - dt.timedelta(days=days))
-        day = utc_date(F.col("last_updated_ts"))
-        keep = keep | ((F.col("type") == F.lit(feed)) & (day.isNull() | (day >= cutoff)))
-    keep = keep | ~F.col("type").isin(list(RETAIN_DAYS))
-    warehouse.replace(bronze.filter(keep), "bronze", BRONZE, partition_by="type")
+        expired = expired | ((F.col("type") == F.lit(feed)) & (day < F.lit(as_of - dt.timedelta(days=days))))
+    _retain(warehouse, ~F.coalesce(expired, F.lit(False)))
     log_rows.append((cycle, "retain", "done"))
     return warehouse.spark.createDataFrame(log_rows, "cycle string, step string, status string")
 

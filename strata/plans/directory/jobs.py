@@ -255,16 +255,16 @@ def assert_landed_totals(per_count: DataFrame, expected: DataFrame) -> None:
         raise QualityError(f"landed totals differ from the expected ones: {[r.asDict() for r in bad]}")
 
 
-def reconcile_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Files per (load day, record count), checked against each day's total.
+def reconcile_landing(spark: SparkSession, folder: str, expected: DataFrame | None = None) -> DataFrame:
+    """Landed files per load day and number of records.
 
-    The expected total of a day is the number of records the extract
-    reported for it, here the rows landed under that day.
+    ``expected`` (``load_date``, ``expected``) holds the records that the
+    extract reported for each day; a day that landed another number fails the
+    job and is named in the error.
     """
-    pages = read_pages(spark, folder)
-    per_count = files_by_record_count(pages)
-    expected = pages.groupBy(load_day("source_file").alias("load_date")).agg(F.count(F.lit(1)).alias("expected"))
-    assert_landed_totals(per_count, expected)
+    per_count = files_by_record_count(read_pages(spark, folder))
+    if expected is not None:
+        assert_landed_totals(per_count, expected)
     return per_count
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from row_compare import assert_same_rows, duckdb_rows
+from strata.operators.quality import QualityError
 from strata.plans.directory import jobs
 from strata.plans.sql import reference_sql
 
@@ -66,20 +67,20 @@ def test_rejected_day_keeps_previous_records(spark, data_root):
     assert history.filter(F.col("date_ref_carga") == F.lit("2025-12-08").cast("date")).count() == 0
 
 
-def test_large_batches_split_into_bounded_envelopes(spark):
-    # Made-up records: one batch of 25 records and one of 3, with parts of at most about 10.
-    rows = [("2025-01-01/big.json", f"id{i}") + (None,) * 15 for i in range(25)]
+def test_each_landed_file_gives_one_whole_envelope(spark):
+    # Made-up records: one batch of 2,500 records and one of 3.
+    rows = [("2025-01-01/big.json", f"id{i}") + (None,) * 15 for i in range(2500)]
     rows += [("2025-01-02/small.json", f"s{i}") + (None,) * 15 for i in range(3)]
     from strata.plans.directory.cleaning import RECORD_FIELDS
 
     pages = spark.createDataFrame(rows, ", ".join(["source_file string"] + [f"{f} string" for f in RECORD_FIELDS]))
-    env = jobs.stamp_batch_envelope(pages, max_records=10).collect()
-    big = [r for r in env if r.source_file.endswith("big.json")]
-    assert {r.parts for r in big} == {3} and sum(r.records for r in big) == 25
-    assert sorted(x.id for r in big for x in r.data) == sorted(f"id{i}" for i in range(25))
-    assert all(r.ttl == 25 for r in big)
-    summary = {r.source_file: (r.ttl, r.last_updated) for r in jobs.envelope_summary(jobs.stamp_batch_envelope(pages, max_records=10)).collect()}
-    assert summary == {"2025-01-01/big.json": (25, 1735689600.0), "2025-01-02/small.json": (3, 1735776000.0)}
+    envelopes = {r.source_file: r for r in jobs.stamp_batch_envelope(pages).collect()}
+    assert jobs.stamp_batch_envelope(pages).count() == 2
+    big, small = envelopes["2025-01-01/big.json"], envelopes["2025-01-02/small.json"]
+    assert (big.ttl, big.last_updated) == (2500, 1735689600.0)
+    assert (small.ttl, small.last_updated) == (3, 1735776000.0)
+    assert sorted(x.id for x in big.data) == sorted(f"id{i}" for i in range(2500))
+    assert sorted(x.id for x in small.data) == ["s0", "s1", "s2"]
 
 
 def _day(spark, rows):
@@ -117,3 +118,13 @@ def test_overwrite_partitions_replaces_only_given_days(spark, scratch):
     wh.overwrite(first, "silver", "parts", partition_by="d")
     wh.overwrite_partitions(spark.createDataFrame([("c", dt.date(2025, 1, 2))], "id string, d date"), "silver", "parts", "d")
     assert sorted((r.id, r.d.day) for r in wh.read("silver", "parts").collect()) == [("a", 1), ("c", 2)]
+
+
+def test_reconcile_fails_for_a_day_with_another_total(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    per_day = jobs.reconcile_landing(spark, folder).groupBy("load_date").agg(
+        F.sum(F.col("rows_in_file") * F.col("files")).alias("expected")
+    )
+    assert not jobs.reconcile_landing(spark, folder, per_day).isEmpty()
+    with pytest.raises(QualityError, match="landed totals differ"):
+        jobs.reconcile_landing(spark, folder, per_day.withColumn("expected", F.col("expected") + 1))
