@@ -4,12 +4,15 @@ Equal strings of 50 bytes have the same smallest hash of eight neighbouring
 bytes, so strings are dealt out by that anchor. Anchors that only one document
 has are dropped after a first pass over the hashes. For the others, suffix order
 and longest-previous-factor arrays tell which strings start in an earlier document.
+The strings of very frequent anchors are dealt out one by one instead, by a digest
+of all their bytes and once for each block of documents, so that no task has to
+take all the text around a common phrase.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,9 @@ ANCHOR = 8
 BLOCK_IDS = 1024
 #: Documents whose anchors fill one bucket, about.
 BUCKET_DOCS = 250
+#: Runs of strings (about 70 bytes each) up to which those of one anchor are searched together.
+HOT_RUNS = 20_000
+ANSWER = "block long, anchors binary, hot binary, hits binary, strings binary"
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -77,39 +83,59 @@ def _anchors(n_buckets: int):
             order = np.lexsort((place, anchor, block, bucket))
             anchor, place, block, bucket = (x[order] for x in (anchor, place, block, bucket))
             if len(anchor):
-                new = np.ones(len(anchor), bool)
-                new[1:] = (anchor[1:] != anchor[:-1]) | (place[1:] != place[:-1]) | (block[1:] != block[:-1])
-                anchor, place, block, bucket = (x[new] for x in (anchor, place, block, bucket))
+                new = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1]))))
+                runs = np.diff(np.append(new, len(anchor)))
+                low, high = place[new], place[new + runs - 1]
+                anchor, block, bucket = (x[new] for x in (anchor, block, bucket))
                 cuts = np.flatnonzero((np.diff(block) != 0) | (np.diff(bucket) != 0)) + 1
                 cuts = [0, *cuts.tolist(), len(anchor)]
-                yield _batch(["bucket", "block", "anchors", "places"], "llbb", [
-                    (int(bucket[a]), int(block[a]), anchor[a:b].tobytes(), place[a:b].astype(np.uint16).tobytes())
+                yield _batch(["bucket", "block", "anchors", "places", "spreads", "runs"], "llbbbb", [
+                    (int(bucket[a]), int(block[a]), anchor[a:b].tobytes(), low[a:b].astype(np.uint16).tobytes(),
+                     (high - low)[a:b].astype(np.uint16).tobytes(), runs[a:b].astype(np.uint32).tobytes())
                     for a, b in zip(cuts[:-1], cuts[1:], strict=True)
                 ])
 
     return run
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """For each block, its anchors that two documents or more have."""
-    blocks = table.column("block").to_pylist()
-    parts = [np.frombuffer(x, np.uint64) for x in table.column("anchors").to_pylist()]
-    places = np.concatenate([np.frombuffer(x, np.uint16) for x in table.column("places").to_pylist()]).astype(np.int64)
-    block = np.repeat(np.array(blocks, np.int64), [len(x) for x in parts])
-    anchor, doc = np.concatenate(parts), block * BLOCK_IDS + places
-    order = np.lexsort((doc, anchor))
-    anchor, doc, block = anchor[order], doc[order], block[order]
-    same = anchor[1:] == anchor[:-1]
-    several = np.zeros(len(anchor), bool)
-    starts = np.flatnonzero(np.concatenate(([True], ~same)))
-    counts = np.diff(np.append(starts, len(anchor)))
-    several = np.repeat(doc[starts] != doc[starts + counts - 1], counts)
-    anchor, block = anchor[several], block[several]
-    order = np.argsort(block, kind="stable")
-    anchor, block = anchor[order], block[order]
-    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(anchor)] if len(anchor) else [0]
-    rows = [(int(block[a]), anchor[a:b].tobytes(), None) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    return pa.Table.from_batches([_batch(["block", "anchors", "hits"], "lbb", rows)])
+def _shared_anchors(hot_runs: int):
+    """For each block, its anchors that two documents or more have, and which of them are hot."""
+
+    def run(table: pa.Table) -> pa.Table:
+        column = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()]).astype(np.int64)
+        parts = [np.frombuffer(x, np.uint64) for x in table.column("anchors").to_pylist()]
+        block = np.repeat(table.column("block").to_numpy(), [len(x) for x in parts])
+        anchor, low = np.concatenate(parts), block * BLOCK_IDS + column("places", np.uint16)
+        high, runs = low + column("spreads", np.uint16), column("runs", np.uint32)
+        order = np.argsort(anchor, kind="stable")
+        anchor, block, low, high, runs = (x[order] for x in (anchor, block, low, high, runs))
+        starts = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
+        counts = np.diff(np.append(starts, len(anchor)))
+        several = np.repeat(np.minimum.reduceat(low, starts) < np.maximum.reduceat(high, starts), counts)
+        hot = np.repeat(np.add.reduceat(runs, starts) > hot_runs, counts)[several]
+        anchor, block = anchor[several], block[several]
+        order = np.argsort(block, kind="stable")
+        anchor, block, hot = anchor[order], block[order], hot[order]
+        rows = [(int(block[a]), anchor[a:b].tobytes(), anchor[a:b][hot[a:b]].tobytes(), None, None) for a, b in _spans(block)]
+        return _answers(rows)
+
+    return run
+
+
+def _spans(ordered: np.ndarray) -> list[tuple[int, int]]:
+    """Begin and end of each run of equal values."""
+    cuts = [0, *(np.flatnonzero(np.diff(ordered)) + 1).tolist(), len(ordered)] if len(ordered) else [0]
+    return list(zip(cuts[:-1], cuts[1:], strict=True))
+
+
+def _answers(rows: list[tuple]) -> pa.Table:
+    return pa.Table.from_batches([_batch(["block", "anchors", "hot", "hits", "strings"], "lbbbb", rows)])
+
+
+def _each(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts`` members of each group, the group and the place in it."""
+    of = np.repeat(np.arange(len(counts)), counts)
+    return of, np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 class _Block:
@@ -119,8 +145,10 @@ class _Block:
         docs = docs.sort_by("id")
         self.ids = docs.column("id").to_numpy()
         self.data, self.offsets = flat_bytes(docs.column("text"))
-        known = [np.frombuffer(x, np.uint64) for x in answers.column("anchors").to_pylist() if x is not None]
-        known = np.sort(np.concatenate(known)) if known else np.empty(0, np.uint64)
+        known, hot = (
+            np.sort(np.concatenate([np.empty(0, np.uint64), *[np.frombuffer(x, np.uint64) for x in answers.column(c).to_pylist() if x is not None]]))
+            for c in ("anchors", "hot")
+        )
         anchor, row, first, last = anchored_runs(self.data, self.offsets) if len(known) else [np.empty(0, np.int64)] * 4
         if len(known):
             held = known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor
@@ -134,27 +162,64 @@ class _Block:
         # runs are in order of documents, so a segment's first run is in its earliest one
         self.lead = np.full(len(numbers), len(first), np.int64)
         np.minimum.at(self.lead, self.segment, np.arange(len(first)))
+        self.hot = np.isin(anchor[self.lead], hot) if len(hot) else np.zeros(len(numbers), bool)
+
+    def hot_strings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Segment and place of each string in the hot segments, and the number of the first string equal to it."""
+        found, n = [[np.empty(0, np.int64)] * 3], 0
+        hot = np.flatnonzero(self.hot)
+        anchor = self.anchor[self.lead[hot]]
+        order = np.argsort(anchor, kind="stable")
+        hot, anchor = hot[order], anchor[order]
+        size = np.array([len(self.texts[k]) for k in hot], np.int64)
+        # equal strings have the same anchor, so whole anchors are handled at a time
+        begin = (np.cumsum(size) - size)[np.searchsorted(anchor, anchor)]
+        for a, b in _spans(begin // CHUNK):
+            part = np.sort(hot[a:b])
+            texts = [self.texts[k] for k in part]
+            size = np.array([len(x) for x in texts], np.int64)
+            of, nth = _each(size - LENGTH + 1)
+            same = first_factors(np.frombuffer(b"".join(texts), np.uint8), (np.cumsum(size) - size)[of] + nth)
+            found.append([part[of], nth, same + n])
+            n += len(of)
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def _segments(n_buckets: int):
-    """Distinct segments of a block with a shared anchor, by bucket, each with its earliest document."""
+    """What a block has with shared anchors, by bucket.
+
+    These are its distinct segments, each with its earliest document, and for hot
+    anchors the digests of their distinct strings.
+    """
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(docs, answers)
-        bucket = (block.anchor[block.lead] % np.uint64(n_buckets)).astype(np.int64) if len(block.lead) else block.lead
+        number = int(block.ids[0] // BLOCK_IDS) if len(block.lead) else 0
+        cool = np.flatnonzero(~block.hot)
+        bucket = (block.anchor[block.lead[cool]] % np.uint64(n_buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        cuts = [0, *(np.flatnonzero(np.diff(bucket[order])) + 1).tolist(), len(order)] if len(order) else [0]
         rows = []
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            part = order[a:b]
+        for a, b in _spans(bucket[order]):
+            part = cool[order[a:b]]
             texts = [block.texts[k] for k in part]
             rows.append((
-                int(bucket[part[0]]), int(block.ids[0] // BLOCK_IDS), part.astype(np.int32).tobytes(),
+                int(bucket[order[a]]), number, part.astype(np.int32).tobytes(),
                 block.ids[block.row[block.lead[part]]].astype(np.int64).tobytes(),
                 np.array([len(x) for x in texts], np.int32).tobytes(),
-                block.anchor[block.lead[part]].tobytes(), pa.compress(b"".join(texts), codec="zstd", asbytes=True),
+                block.anchor[block.lead[part]].tobytes(), pa.compress(b"".join(texts), codec="zstd", asbytes=True), None, None,
             ))
-        return pa.Table.from_batches([_batch(["bucket", "block", "segments", "docs", "sizes", "anchors", "bytes"], "llbbbbb", rows)])
+        segment, nth, same = block.hot_strings()
+        own = np.flatnonzero(same == np.arange(len(same)))
+        digests = np.frombuffer(b"".join(
+            blake2b(block.texts[k][i : i + LENGTH], digest_size=16).digest() for k, i in zip(segment[own], nth[own], strict=True)
+        ), np.uint64).reshape(-1, 2)
+        bucket = (digests[:, 0] % np.uint64(n_buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        for a, b in _spans(bucket[order]):
+            part = order[a:b]
+            rows.append((int(bucket[part[0]]), number, *[None] * 5, own[part].astype(np.int32).tobytes(), digests[part].tobytes()))
+        names = ["bucket", "block", "segments", "docs", "sizes", "anchors", "bytes", "strings", "digests"]
+        return pa.Table.from_batches([_batch(names, "llbbbbbbb", rows)])
 
     return run
 
@@ -167,13 +232,12 @@ def _ranks(key: np.ndarray) -> np.ndarray:
     return out
 
 
-def previous_factors(text: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Whether the factor of 50 bytes at each start also begins in an earlier document.
+def first_factors(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each start, the first one whose factor of 50 bytes is the same.
 
-    ``starts`` and ``docs`` rise together. Suffixes are put in order by prefix
-    doubling up to 50 bytes, equal ones by place. The next smaller place in this
-    order then always has another factor, and the previous smaller one has the
-    same factor just if the first suffix of its run is in an earlier document.
+    Suffixes are put in order by prefix doubling up to 50 bytes, equal ones by
+    place. The next smaller place in this order then always has another factor,
+    and the first suffix of a run is the earliest with its factor.
     """
     padded = np.concatenate((text, np.zeros(LENGTH + 8, np.uint8)))
     n = len(text) + LENGTH
@@ -181,14 +245,36 @@ def previous_factors(text: np.ndarray, starts: np.ndarray, docs: np.ndarray) ->
     for step in (8, 16, LENGTH - 32):
         rank = _ranks(rank[: len(rank) - step] << 32 | rank[step:])
     order = np.argsort(rank[starts] << 32 | np.arange(len(starts)))
-    factor, doc = rank[starts][order], docs[order]
+    factor = rank[starts][order]
     begins = np.concatenate(([True], factor[1:] != factor[:-1]))
     first = np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))
-    out = np.zeros(len(starts), bool)
-    out[order] = doc[first] < doc
+    out = np.empty(len(starts), np.int64)
+    out[order] = order[first]
     return out
 
 
+def _earlier_strings(table: pa.Table) -> pa.Table:
+    """For each block, its strings that a block before it has too."""
+    parts = [np.frombuffer(x, np.int32) for x in table.column("strings").to_pylist()]
+    block = np.repeat(table.column("block").to_numpy(), [len(x) for x in parts])
+    string, digest = np.concatenate(parts), np.frombuffer(b"".join(table.column("digests").to_pylist()), np.uint64).reshape(-1, 2)
+    order = np.lexsort((block, digest[:, 1], digest[:, 0]))
+    string, block, digest = string[order], block[order], digest[order]
+    begins = np.concatenate(([True], (digest[1:] != digest[:-1]).any(axis=1)))
+    hit = block[np.maximum.accumulate(np.where(begins, np.arange(len(block)), 0))] < block
+    string, block = string[hit], block[hit]
+    order = np.argsort(block, kind="stable")
+    string, block = string[order], block[order]
+    return _answers([(int(block[a]), None, None, None, string[a:b].tobytes()) for a, b in _spans(block)])
+
+
+def _found_earlier(table: pa.Table) -> pa.Table:
+    """What earlier documents have of the segments and strings of a bucket."""
+    kinds = (("segments", _earlier), ("strings", _earlier_strings))
+    parts = [(search, table.filter(table.column(name).is_valid())) for name, search in kinds]
+    return pa.concat_tables([search(part) for search, part in parts if part.num_rows])
+
+
 def _earlier(table: pa.Table) -> pa.Table:
     """For each block, the strings in its segments that an earlier document has: segment, place, count.
 
@@ -221,9 +307,9 @@ def _earlier(table: pa.Table) -> pa.Table:
     if len(own):
         text = np.frombuffer(b"".join(raw[a : a + n] for a, n in zip(begin[own].tolist(), size[own].tolist(), strict=True)), np.uint8)
         place = np.cumsum(size[own]) - size[own]
-        of = np.repeat(np.arange(len(own)), counts[own])
-        nth = np.arange(len(of)) - np.repeat(np.cumsum(counts[own]) - counts[own], counts[own])
-        hit = previous_factors(text, place[of] + nth, doc[own][of])
+        of, nth = _each(counts[own])
+        holder = doc[own][of]
+        hit = holder[first_factors(text, place[of] + nth)] < holder
         edge = np.flatnonzero(hit & (np.concatenate(([True], ~hit[:-1])) | (nth == 0)))
         stop = np.flatnonzero(hit & (np.concatenate((~hit[1:], [True])) | (nth == counts[own][of] - 1)))
         found.append(np.stack([segment[own][of[edge]], nth[edge], stop - edge + 1], axis=1))
@@ -231,9 +317,7 @@ def _earlier(table: pa.Table) -> pa.Table:
     found, home = np.concatenate(found).astype(np.int32), np.concatenate(home)
     order = np.argsort(home, kind="stable")
     found, home = found[order], home[order]
-    cuts = [0, *(np.flatnonzero(np.diff(home)) + 1).tolist(), len(home)] if len(home) else [0]
-    rows = [(int(home[a]), None, found[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    return pa.Table.from_batches([_batch(["block", "anchors", "hits"], "lbb", rows)])
+    return _answers([(int(home[a]), None, None, found[a:b].tobytes(), None) for a, b in _spans(home)])
 
 
 def _removed(docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -246,6 +330,14 @@ def _removed(docs: pa.Table, answers: pa.Table) -> pa.Table:
         later = block.ids[block.row] > block.ids[block.row[block.lead[block.segment]]]
         np.add.at(edges, block.first[later], 1)
         np.add.at(edges, block.last[later] + LENGTH, -1)
+    if block.hot.any():
+        segment, nth, same = block.hot_strings()
+        lost = np.zeros(len(same), bool)
+        for x in answers.column("strings").to_pylist():
+            lost[np.frombuffer(x or b"", np.int32)] = True
+        holder = block.ids[block.row[block.lead[segment]]]
+        lost = lost[same] | (holder[same] < holder)
+        hits.append(np.stack([segment[lost], nth[lost], np.ones(np.count_nonzero(lost), np.int64)], axis=1))
     if hits:
         hits = np.concatenate(hits).astype(np.int64)
         hits = hits[np.argsort(hits[:, 0], kind="stable")]
@@ -271,26 +363,35 @@ def _removed(docs: pa.Table, answers: pa.Table) -> pa.Table:
     })
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _dealt(blocks: DataFrame, shared: DataFrame, n_buckets: int) -> DataFrame:
+    """The segments and strings with shared anchors, to be searched by ``bucket``."""
+    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+        _segments(n_buckets),
+        "bucket long, block long, segments binary, docs binary, sizes binary, anchors binary, bytes binary, strings binary, digests binary",
+    )
+
+
+def _shared(docs: DataFrame, n_buckets: int, hot_runs: int) -> DataFrame:
+    anchors = docs.where("id IS NOT NULL").mapInArrow(
+        _anchors(n_buckets), "bucket long, block long, anchors binary, places binary, spreads binary, runs binary"
+    )
+    return stored(anchors.groupBy("bucket").applyInArrow(_shared_anchors(hot_runs), ANSWER), "shared-anchors")
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", hot_runs: int = HOT_RUNS) -> DataFrame:
     """``(key, n_bytes, n_removed, n_spans, kept_sha256)`` for every row.
 
     A byte is removed if a string of 50 bytes around it also starts in a document
     with a smaller key. Strings are judged on the texts as given and never cross
     documents. NULL counts as an empty text; rows with a NULL key are left whole.
+    ``hot_runs`` bounds the text that is searched together and changes no result.
     """
     ship_code(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     n_buckets = max(16, docs.count() // BUCKET_DOCS)
-    anchors = docs.where("id IS NOT NULL").mapInArrow(
-        _anchors(n_buckets), "bucket long, block long, anchors binary, places binary"
-    )
-    answer = "block long, anchors binary, hits binary"
-    shared = stored(anchors.groupBy("bucket").applyInArrow(_shared_anchors, answer), "shared-anchors")
+    shared = _shared(docs, n_buckets, hot_runs)
     blocks = docs.withColumn("block", F.floor(F.col("id") / BLOCK_IDS).cast("long"))
-    segments = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        _segments(n_buckets), "bucket long, block long, segments binary, docs binary, sizes binary, anchors binary, bytes binary"
-    )
-    hits = segments.groupBy("bucket").applyInArrow(_earlier, answer)
+    hits = _dealt(blocks, shared, n_buckets).groupBy("bucket").applyInArrow(_found_earlier, ANSWER)
     return blocks.groupBy("block").cogroup(shared.union(hits).groupBy("block")).applyInArrow(
         _removed, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     ).withColumnRenamed("id", key)
