@@ -1,45 +1,29 @@
 """Find benchmark passages in documents.
 
-Every document passage as long as a benchmark item that shares one of the
-item's seed shingles gets a SimHash fingerprint. Fingerprints are cut into one
-block more than the largest distance allowed, so two within that distance agree
-on a block and meet in an equi-join. The weighted overlap of their shingles
-decides.
+A passage that matches an item holds one of the item's heaviest shingles, its
+seeds. Where a document has a seed, every passage around it that is as long as
+the item is compared with the item by the weighted overlap of their shingles,
+so no match is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.near_duplicates import stored
 
 SHINGLE = 5
-#: Bits by which fingerprints of a passage and its item may differ. One changed word in
-#: fifty moves about four of the 64 bits.
-RADIUS = 11
 #: Seeds (about 100 bytes each) up to which their table is broadcast; beyond, the join shuffles.
 BROADCAST_SEEDS = 200_000
 
 WORDS = r"array_remove(split(lower(text), '[ \\t\\n\\x0B\\f\\r]+'), '')"
 SHINGLES = f"transform(sequence(0, size(words) - {SHINGLE}), i -> array_join(slice(words, i + 1, {SHINGLE}), ' '))"
-#: For each bit the sign of the votes of all words, as one 64-bit number.
-FINGERPRINT = """transform(array(transform(words, w -> xxhash64(w))), hashes ->
-    aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(
-        2 * aggregate(hashes, 0, (n, h) -> n + cast(shiftright(h, b) & 1L AS int)) > size(hashes),
-        shiftleft(1L, b), 0L)))[0]"""
-
-
-def _blocks(name: str) -> F.Column:
-    """The fingerprint's blocks as ``struct<nth, bits>`` values."""
-    edges = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    return F.array(*[
-        F.struct(
-            F.lit(k).alias("nth"),
-            F.shiftrightunsigned(name, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"),
-        )
-        for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))
-    ])
+#: The best of the passages that begin at ``low`` to ``high``; ``shingles`` begin at ``begin``.
+BEST = """array_max(transform(sequence(low, high), start -> struct(
+    length(array_join(array_intersect(slice(shingles, start - begin + 1, n_shingles), wanted), ''))
+    / length(array_join(array_union(slice(shingles, start - begin + 1, n_shingles), wanted), '')) AS similarity,
+    -start AS start)))"""
 
 
 def find_passages(
@@ -57,51 +41,48 @@ def find_passages(
         items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text"))
         .where("item is not null and text is not null")
         .select("item", F.expr(WORDS).alias("words")).where(f"size(words) >= {SHINGLE}")
-        .select("item", "words", F.size("words").alias("n"), F.expr(SHINGLES).alias("shingles"),
-                F.expr(FINGERPRINT).alias("print")),
+        .select("item", F.size("words").alias("n"), F.array_distinct(F.expr(SHINGLES)).alias("wanted")),
         "benchmark-items",
     )
     # A match misses at most a fifth of an item's shingle weight, so it holds one of the heaviest fifth.
     # Documents are probed for the longest word of each.
     seeds = stored(
-        items.select("n", F.explode(F.slice(
-            F.expr("sort_array(transform(shingles, (s, i) -> struct(length(s) AS weight, i AS place, s)), false)"),
-            1, F.floor(F.size("shingles") * (100 - percent) / 100).cast("int") + 1,
-        )).alias("seed")).distinct()
-        .select("n", "seed.place", F.split("seed.s", " ").alias("seed"))
+        items.select("item", "n", F.explode(F.slice(
+            F.expr("sort_array(transform(wanted, s -> struct(length(s) AS weight, s)), false)"),
+            1, F.floor(F.size("wanted") * (100 - percent) / 100).cast("int") + 1,
+        )).alias("seed"))
+        .select("item", "n", F.split("seed.s", " ").alias("seed"))
         .withColumn("longest", F.expr("array_max(transform(seed, (w, i) -> struct(length(w) AS length, i AS nth, w AS word)))"))
-        .select("n", "place", "seed", "longest.nth", F.xxhash64("longest.word").alias("hash")),
+        .select("item", "n", "seed", "longest.nth", F.xxhash64("longest.word").alias("probe")),
         "benchmark-seeds",
     )
-    seeds = F.broadcast(seeds) if seeds.count() <= BROADCAST_SEEDS else seeds
-    begin = F.greatest(F.lit(0), F.least(F.col("at") - F.col("nth") - F.col("place"), F.size("words") - F.col("n")))
-    passages = (
+    if seeds.count() <= BROADCAST_SEEDS:
+        seeds, items = F.broadcast(seeds), F.broadcast(items)
+    begin = F.greatest(F.lit(0), F.col("at") - F.col("n") + SHINGLE)
+    found = (
         docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
-        .select("id", F.expr(WORDS).alias("words"))
-        .select("id", "words", F.posexplode_outer("words").alias("at", "word"))
-        .join(seeds.withColumnRenamed("hash", "probe"), F.xxhash64("word") == F.col("probe"))
-        .where(f"at >= nth AND slice(words, greatest(at - nth, 0) + 1, {SHINGLE}) = seed")
-        .select("id", begin.alias("start"), "n", F.slice("words", begin + 1, F.col("n")).alias("words"))
-        .dropDuplicates(["id", "start", "n"])
-        .select("id", "start", "n", F.expr(FINGERPRINT).alias("print"), F.expr(SHINGLES).alias("shingles"))
-    )
-    passages = passages.select("*", F.explode(_blocks("print")).alias("block"))
-    blocks = items.select(
-        "item", "n", F.col("print").alias("item_print"), F.col("shingles").alias("item_shingles"),
-        F.explode(_blocks("print")).alias("block"),
+        .select("id", F.xxhash64("text").alias("version"), F.expr(WORDS).alias("words"))
+        .select("id", "version", "words", F.posexplode_outer("words").alias("place", "word"))
+        .join(seeds, F.xxhash64("word") == F.col("probe"))
+        .where(f"place >= nth AND slice(words, greatest(place - nth, 0) + 1, {SHINGLE}) = seed")
+        .withColumn("at", F.col("place") - F.col("nth"))
+        .select(
+            "id", "version", "item", "n", "at", begin.alias("begin"),
+            F.least("at", F.greatest(F.lit(0), F.size("words") - F.col("n"))).alias("high"),
+            F.slice("words", begin + 1, F.col("at") + F.col("n") - begin).alias("words"),
+        )
     )
-    length = lambda shingles: F.length(F.array_join(shingles, ""))
+    # each passage is looked at once, for the first seed in it
+    before = F.lag("at", 1, -1).over(Window.partitionBy("id", "version", "item").orderBy("at"))
     return (
-        passages.join(blocks, ["n", "block"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("id", "item", "start", "n", (
-            length(F.array_intersect("shingles", "item_shingles")) / length(F.array_union("shingles", "item_shingles"))
-        ).alias("similarity"))
-        .where(F.col("similarity") * 100 >= percent)
-        .groupBy("id", "item").agg(F.max(F.struct("similarity", -F.col("start"), "n")).alias("best"))
+        found.withColumn("low", F.greatest("begin", before + 1)).where("low <= high")
+        .withColumn("shingles", F.expr(SHINGLES)).drop("words")
+        .join(items.select("item", "wanted"), "item").withColumn("n_shingles", F.col("n") - SHINGLE + 1)
+        .select("id", "item", "n", F.expr(BEST).alias("best")).where(F.col("best.similarity") * 100 >= percent)
+        .groupBy("id", "item").agg(F.max(F.struct("best.similarity", "best.start", "n")).alias("best"))
         .select(
             F.col("id").alias(key), F.col("item").alias(item_key), "best.similarity",
-            (-F.col("best.col2")).alias("start_word"), F.col("best.n").alias("n_words"),
+            (-F.col("best.start")).alias("start_word"), F.col("best.n").alias("n_words"),
         )
     )
 
