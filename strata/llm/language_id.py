@@ -225,8 +225,8 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """Drop documents whose language stays unclear: no letters, or a score below ``least``.
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """Drop documents that :func:`language` gives no language, whatever the score of the others.
 
     Columns are unchanged. Labels are learnt from the documents' own ``lang``
     values; where there are none, only texts without a letter go.
@@ -235,4 +235,4 @@ def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
     network = learn(docs)
     if network is None:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    return docs.where(language(F.col("text"), network)["score"] >= least)
+    return docs.where(language(F.col("text"), network)["label"] != UNDETERMINED)
