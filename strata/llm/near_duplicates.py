@@ -242,7 +242,22 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; columns are unchanged."""
-    groups = near_duplicates(docs)
-    dropped = groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep one row, with the smallest id, of each near-duplicate group; columns are unchanged.
+
+    Where ids are repeated or NULL, id and text together name a row, so that
+    copies with the same id go too and other texts with that id are judged apart.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return _first_of_each(docs, "doc_id")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", name.alias("name"))
+    # nothing tells whether rows without id and words are copies
+    blank = F.col("name.unnamed") & ~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    distinct = stored(rows.where(~blank).dropDuplicates(["name"]), "named-rows")
+    return _first_of_each(distinct, "name").union(rows.where(blank)).select("row.*")
+
+
+def _first_of_each(docs: DataFrame, key: str) -> DataFrame:
+    groups = near_duplicates(docs, key)
+    dropped = groups.where(F.col("component_id") < F.col(key)).select(key).distinct()
+    return docs.join(dropped, key, "left_anti").select(docs.columns)
