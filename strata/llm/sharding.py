@@ -102,9 +102,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
+        F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"),
     )
-    link = F.when(F.col("size") > 1, F.struct("text_hash", "size"))
+    link = F.when(F.col("text_hash").isNotNull(), F.struct("text_hash", "size"))
     return balanced_shards(docs, link).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
