@@ -10,6 +10,7 @@ different links, whatever the size of the corpus; their counts fit one array.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, count
@@ -24,6 +25,12 @@ from strata.llm.near_duplicates import stored
 
 #: Bytes of text tokenised at a time.
 SLICE = 1 << 20
+#: Bytes of different words whose alignment is remembered, about.
+HELD = 1 << 27
+#: New words that are encoded as one text.
+TOGETHER = 100
+#: A single space between two words. U+180E counts as white space in some versions of Unicode.
+WORD_GAP = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
 
 
 def printable_bytes() -> dict[str, int]:
@@ -38,7 +45,11 @@ def printable_bytes() -> dict[str, int]:
 
 
 class TokenPair:
-    """Both tokenisers, the bytes of their tokens and all links that can occur."""
+    """Both tokenisers, the sizes of their tokens in bytes, and a number for every link that can occur.
+
+    A link is numbered by its longer token and the length of the shorter one. Length 0
+    stands for pieces that spell a single byte, as another piece may have the same byte.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
         import sentencepiece
@@ -47,12 +58,11 @@ class TokenPair:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core a task
         self.first = Tokenizer.from_str(byte_level)
         self.first.encode_special_tokens = True
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        self.second = model = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         of = printable_bytes()
         self.bytes_a = [b""] * self.first.get_vocab_size()
         for token, i in self.first.get_vocab().items():
             self.bytes_a[i] = bytes(of[c] for c in token) if all(c in of for c in token) else token.encode()
-        model = self.second
         self.bytes_b = [
             bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
             else b"" if model.is_control(i) or model.is_unknown(i)
@@ -60,44 +70,106 @@ class TokenPair:
             for i in range(model.vocab_size())
         ]
         self.size_a, self.size_b = [*map(len, self.bytes_a)], [*map(len, self.bytes_b)]
-        self.links = possible_links(self.bytes_a, self.bytes_b)
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Token ids of each text by both vocabularies; none where the text can't be spelled back."""
+        sizes = np.array([0] + [n + 1 for n in self.size_a + self.size_b])
+        starts = np.cumsum(sizes)
+        self.start_a, self.start_b, self.n_links = starts[: len(self.size_a)], starts[len(self.size_a) : -1], int(starts[-1])
+        self.short_b = np.array([0 if model.is_byte(i) else n for i, n in enumerate(self.size_b)])
+        self.long_a, self.long_b = np.array(self.size_a), np.array(self.size_b)
+
+    def number(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The numbers of links between tokens that end together."""
+        return np.where(self.long_b[b] <= self.long_a[a], self.start_a[a] + self.short_b[b], self.start_b[b] + self.long_a[a])
+
+    def second_tokens(self) -> np.ndarray:
+        """The SentencePiece token of each link number, or -1 where no link has it."""
+        out = np.full(self.n_links, -1, np.int64)
+        whole = {x: i for i, x in enumerate(self.bytes_b) if self.short_b[i]}
+        single = {x: i for i, x in enumerate(self.bytes_b) if x and not self.short_b[i]}
+        for start, token in zip(self.start_a.tolist(), self.bytes_a, strict=True):
+            out[start] = single.get(token[-1:], -1)
+            for n in range(1, len(token) + 1):
+                out[start + n] = whole.get(token[-n:], -1)
+        for i, (start, n) in enumerate(zip(self.start_b.tolist(), self.size_b, strict=True)):
+            out[start : start + n] = i
+        return out
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
+        """Token ids of each text by both vocabularies; None where the text can't be spelled back."""
         spaced = [" " + x for x in texts]
         both = zip(spaced, self.first.encode_batch_fast(spaced, add_special_tokens=False), self.second.encode(texts), strict=True)
         for text, a, b in both:
             a, raw = a.ids, text.encode()
-            same = len(text) > 1 and b"".join(map(self.bytes_a.__getitem__, a)) == raw == b"".join(map(self.bytes_b.__getitem__, b))
-            yield (a, b) if same else ([], [])
-
-
-def possible_links(first: list[bytes], second: list[bytes]) -> np.ndarray:
-    """Sorted keys ``a << 32 | b`` of all pairs of tokens of which one ends with the other."""
-    keys = set()
-    for longer, shorter, key in (
-        (first, second, lambda i, j: i << 32 | j), (second, first, lambda i, j: j << 32 | i)
-    ):
-        holders: dict[bytes, list[int]] = {}
-        for j, token in enumerate(shorter):
-            holders.setdefault(token, []).append(j)
-        holders.pop(b"", None)
-        for i, token in enumerate(longer):
-            for k in range(len(token)):
-                keys.update(key(i, j) for j in holders.get(token[k:], ()))
-    return np.array(sorted(keys), np.int64)
-
-
-def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> list[tuple[int, int]]:
-    """How many tokens of both lists lie before each end that they share, in order."""
+            same = b"".join(map(self.bytes_a.__getitem__, a)) == raw == b"".join(map(self.bytes_b.__getitem__, b))
+            yield (a, b) if same else None
+
+
+def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> list[tuple[int, int, int]]:
+    """Each end that both token lists share, in order, and how many tokens of each lie before it."""
     ends_a = dict(zip(accumulate(map(size_a.__getitem__, a)), count(1)))
     ends_b = dict(zip(accumulate(map(size_b.__getitem__, b)), count(1)))
-    return [(ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
+    return [(end, ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
+
+
+class Aligner:
+    """Groups and links of texts, worked out once for each different word.
+
+    Both vocabularies start a new token at a single space between two words, so a
+    text can be cut there, and the groups of its words are its own.
+    """
+
+    def __init__(self, pair: TokenPair) -> None:
+        self.pair = pair
+        self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
+        self.held = 0
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many in one text; those with white space at an end have texts of their own."""
+        plain = [w for w in words if not (w[0].isspace() or w[-1].isspace() or "\u180e" in w or "▁" in w)]
+        runs = [plain[k : k + TOGETHER] for k in range(0, len(plain), TOGETHER)]
+        runs += [[w] for w in set(words).difference(plain)]
+        pair, found = self.pair, []
+        last_a, last_b = [], []
+        for run, ids in zip(runs, pair.encode([" ".join(run) for run in runs]), strict=True):
+            if ids is None:
+                self.known.update(dict.fromkeys(run))
+                continue
+            a, b = ids
+            names_a, names_b = [*map(str, a)], [*map(str, b)]
+            ends = iter(accumulate(len(w.encode()) + 1 for w in run))
+            word_end, groups, i, j, word_i, word_j = next(ends), [], 0, 0, 0, 0
+            for end, p, q in align(a, b, pair.size_a, pair.size_b):
+                groups.append(f"{','.join(names_a[i:p])}|{','.join(names_b[j:q])}")
+                last_a.append(a[p - 1])
+                last_b.append(b[q - 1])
+                i, j = p, q
+                if end == word_end:
+                    found.append((p - word_i, q - word_j, ";".join(groups), len(groups)))
+                    word_end, groups, word_i, word_j = next(ends, None), [], p, q
+        links = pair.number(np.array(last_a, np.int64), np.array(last_b, np.int64)).astype("<i4").tobytes()
+        at = 0
+        for word, (n_a, n_b, groups, n) in zip((w for run in runs for w in run if w not in self.known), found, strict=True):
+            self.known[word] = n_a, n_b, groups, links[at : at + 4 * n]
+            self.held += len(word) + 400
+            at += 4 * n
+
+    def __call__(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes]]:
+        """Number of tokens by each vocabulary, groups and link numbers of each text."""
+        if self.held > HELD:
+            self.known, self.held = {}, 0
+        cut = [WORD_GAP.split(x) for x in texts]
+        self._learn([*{w for words in cut for w in words if w and w not in self.known}])
+        for words in cut:
+            found = [self.known.get(w) for w in words]
+            if None in found:
+                yield 0, 0, "", b""
+                continue
+            n_a, n_b, groups, links = zip(*found, strict=True)
+            yield sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
 
 
 @lru_cache(maxsize=2)
-def _pair(byte_level: str, pieces: bytes) -> TokenPair:
-    return TokenPair(byte_level, pieces)
+def _aligner(byte_level: str, pieces: bytes) -> Aligner:
+    return Aligner(TokenPair(byte_level, pieces))
 
 
 def _slices(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -114,26 +186,11 @@ def _aligned(vocabularies):
     """Groups and links of each text in a batch; ``vocabularies`` is a broadcast of both files."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = _pair(*vocabularies.value)
-        names_a, names_b = [*map(str, range(len(pair.size_a)))], [*map(str, range(len(pair.size_b)))]
+        aligner = _aligner(*vocabularies.value)
         for batch in batches:
             for row, stop in _slices(batch.column("size").to_numpy()):
                 part = batch.slice(row, stop - row)
-                n_a, n_b, groups, links = [], [], [], []
-                for a, b in pair.encode(part.column("text").to_pylist()):
-                    cuts = align(a, b, pair.size_a, pair.size_b)
-                    spelled_a, spelled_b = [names_a[i] for i in a], [names_b[i] for i in b]
-                    i = j = 0
-                    text = []
-                    for p, q in cuts:
-                        text.append(f"{','.join(spelled_a[i:p])}|{','.join(spelled_b[j:q])}")
-                        i, j = p, q
-                    ends = np.array(cuts, np.int64).reshape(-1, 2) - 1
-                    key = np.array(a, np.int64)[ends[:, 0]] << 32 | np.array(b, np.int64)[ends[:, 1]]
-                    n_a.append(len(a))
-                    n_b.append(len(b))
-                    groups.append(";".join(text))
-                    links.append(np.searchsorted(pair.links, key).astype("<i4").tobytes())
+                n_a, n_b, groups, links = zip(*aligner(part.column("text").to_pylist()), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
                      pa.array(groups, pa.string()), pa.array(links, pa.binary())],
@@ -151,8 +208,8 @@ def align_tokens(
     ``n_a`` and ``n_b`` count the tokens of the text, with a space before it, by a
     byte-level vocabulary (a ``tokenizers`` file) and by a SentencePiece model.
     ``groups`` writes the token ids between shared ends as ``a1,a2|b1;a3|b2,b3``.
-    ``links`` has one little-endian 32-bit number for each group: the place of its
-    last tokens in :attr:`TokenPair.links`.
+    ``links`` has one little-endian 32-bit number for each group, which stands for
+    its last two tokens (:meth:`TokenPair.number`).
 
     NULL and empty texts, and texts that one vocabulary doesn't spell byte by byte
     (a text with the space mark U+2581), have no tokens. Marks of special tokens in
@@ -222,10 +279,9 @@ def weigh_links(aligned: DataFrame, byte_level_file: str, piece_file: str) -> Da
     so store them first.
     """
     spark = aligned.sparkSession
-    links = TokenPair(*_vocabularies(spark, byte_level_file, piece_file).value).links
-    total = link_counts(aligned, len(links))
-    second = links & 0xFFFFFFFF
-    highest = np.zeros(int(second.max(initial=0)) + 1, np.int64)
+    second = TokenPair(*_vocabularies(spark, byte_level_file, piece_file).value).second_tokens()
+    total = link_counts(aligned, len(second))
+    highest = np.zeros(int(second.max()) + 1, np.int64)
     np.maximum.at(highest, second, total)
     counts = spark.sparkContext.broadcast((total, total == highest[second]))
     kept = [f for f in aligned.schema.fields if f.name != "links"]

@@ -6,11 +6,12 @@ import os
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from strata.llm.token_alignment import align, alignment_digests, possible_links
+from strata.llm.token_alignment import TokenPair, align, alignment_digests
 
 #: Odd rows: NULL, empty, blank, special marks as text, the space mark, control characters, copies, a long word.
 TEXTS = [
@@ -72,9 +73,21 @@ def test_digests_match_a_plain_loop(spark, scratch, texts):
 
 def test_shared_ends():
     # "ab|cd|e" against "a|bcd|e"
-    assert align([0, 1, 2], [0, 1, 2], [2, 2, 1], [1, 3, 1]) == [(2, 2), (3, 3)]
+    assert align([0, 1, 2], [0, 1, 2], [2, 2, 1], [1, 3, 1]) == [(4, 2, 2), (5, 3, 3)]
 
 
-def test_possible_links_are_common_endings():
-    links = possible_links([b"ab", b"b", b""], [b"b", b"cab", b"a"])
-    assert [(x >> 32, x & 0xFFFFFFFF) for x in links.tolist()] == [(0, 0), (0, 1), (1, 0), (1, 1)]
+def test_link_numbers_tell_tokens_apart():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        pair = TokenPair(a.read(), b.read())
+    of, links = {}, []
+    for j, token in enumerate(pair.bytes_b):
+        of.setdefault(token, []).append(j)
+    for i, token in enumerate(pair.bytes_a):
+        links += [(i, j) for k in range(len(token)) for j in of.get(token[k:], ())]
+    first = {token: i for i, token in enumerate(pair.bytes_a)}
+    links += [(first[x[k:]], j) for j, x in enumerate(pair.bytes_b) for k in range(1, len(x)) if x[k:] in first]
+    first, second = np.array(links).T
+    numbers = pair.number(first, second)
+    assert len(set(numbers.tolist())) == len(links)
+    assert (pair.second_tokens()[numbers] == second).all()
