@@ -68,12 +68,13 @@ def ngram_sets(text: Column, width: int) -> Column:
     return hashed(text)
 
 
-def with_possible_partner(sets: DataFrame, percent: int) -> DataFrame:
-    """Ids of sets of whose smallest hashes no more than ``spare`` occur in no other set."""
-    grams = sets.select("id", F.explode("head").alias("gram")).groupBy("gram")
-    alone = grams.agg(F.count("*").alias("sets"), F.min("id").alias("id")).where("sets = 1").groupBy("id").count()
+def with_possible_partner(rows: DataFrame, percent: int) -> DataFrame:
+    """Hashed ``set_key`` of the sets of whose smallest hashes no more than ``spare`` occur in no other set."""
+    rows = rows.select(F.xxhash64("set_key").alias("key"), "n", "head")
+    grams = rows.select("key", F.explode("head").alias("gram")).groupBy("gram")
+    alone = grams.agg(F.min("key").alias("key"), F.max("key").alias("other")).where("key = other").groupBy("key").count()
     lone = F.coalesce("count", F.lit(0)) <= spare(F.col("n"), percent)
-    return sets.select("id", "n").join(alone, "id", "left").where(lone).select("id")
+    return rows.groupBy("key").agg(F.max("n").alias("n")).join(alone, "key", "left").where(lone).select("key")
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -177,15 +178,13 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         name = F.struct("id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"))
         docs = docs.withColumn("id", F.when(F.col("id").isNotNull(), name))
     base = stored(docs.select("id", outline(F.col("text"), width, percent).alias("s")).select("id", "s.*"), "ngram-outlines")
-    distinct = stored(
-        base.where("n > 0 AND id IS NOT NULL").groupBy("set_key")
-        .agg(F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("head").alias("head")),
-        "distinct-ngram-sets",
-    )
-    partnered = with_possible_partner(distinct, percent)
+    worded = base.where("n > 0 AND id IS NOT NULL")
+    distinct = stored(worded.groupBy("set_key").agg(F.min("id").alias("id")), "distinct-ngram-sets")
+    partnered = distinct.join(with_possible_partner(worded, percent), F.xxhash64("set_key") == F.col("key")).select("id")
+    # written first, so that its size decides how the texts are joined
+    texts = docs.join(stored(partnered, "partnered-sets"), "id", "left_semi")
     sets = stored(
-        docs.join(partnered, "id", "left_semi").select("id", ngram_sets(F.col("text"), width).alias("grams"))
-        .select("id", F.size("grams").alias("n"), "grams"),
+        texts.select("id", ngram_sets(F.col("text"), width).alias("grams")).select("id", F.size("grams").alias("n"), "grams"),
         "ngram-sets",
     )
     if repeated:
