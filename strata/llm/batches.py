@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +34,22 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(column: pa.Array, most: int = 2 * CHUNK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`flat_bytes` of consecutive rows that hold ``most`` bytes together, or of one longer row."""
+    data, offsets = flat_bytes(column)
+    row = 0
+    while row < len(offsets) - 1:
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, side="right")) - 1)
+        yield data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
+        row = stop
+
+
+def list_array(rows: list[np.ndarray]) -> pa.ListArray:
+    """A column of 64-bit number lists."""
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *(x.view(np.int64) for x in rows)])))
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

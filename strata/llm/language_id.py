@@ -11,13 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.context import ship_code
-from strata.llm.batches import flat_bytes
+from strata.llm.batches import flat_bytes, text_slices
 
 WINDOW = 256
 WIDTHS = (2, 3, 4, 5)
@@ -175,6 +174,20 @@ def learn(
     return train(list(sample["excerpt"]), list(sample["label"])) if len(sample) else None
 
 
+def mean_probabilities(network: ByteNetwork, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The mean probability of each label over all windows of each text."""
+    counts = np.maximum(-(-np.diff(offsets) // WINDOW), 1)
+    row = np.repeat(np.arange(len(counts)), counts)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = offsets[row] + nth * WINDOW
+    total = np.zeros((len(counts), len(network.labels)))
+    data = data if len(data) else np.zeros(1, np.uint8)
+    for k in range(0, len(row), BLOCK):
+        part = slice(k, k + BLOCK)
+        np.add.at(total, row[part], network.probabilities(cut_windows(data, starts[part], offsets[row[part] + 1])))
+    return total / counts[:, None]
+
+
 def language(text: Column, network: ByteNetwork | None) -> Column:
     """``struct<label, score>`` for a text column.
 
@@ -185,23 +198,15 @@ def language(text: Column, network: ByteNetwork | None) -> Column:
     if network is None:
         return undetermined
 
-    @F.pandas_udf("struct<label string, score double>")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        data, offsets = flat_bytes(pa.array(texts, pa.large_string(), from_pandas=True))
-        counts = np.maximum(-(-np.diff(offsets) // WINDOW), 1)
-        row = np.repeat(np.arange(len(counts)), counts)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        starts = offsets[row] + nth * WINDOW
-        total = np.zeros((len(counts), len(network.labels)))
-        data = data if len(data) else np.zeros(1, np.uint8)
-        for k in range(0, len(row), BLOCK):
-            part = slice(k, k + BLOCK)
-            found = network.probabilities(cut_windows(data, starts[part], offsets[row[part] + 1]))
-            np.add.at(total, row[part], found)
-        total /= counts[:, None]
-        best = total.argmax(axis=1)
-        score = np.clip(total[np.arange(len(best)), best], 0, 1)
-        return pd.DataFrame({"label": np.array(network.labels, object)[best], "score": score.astype(float)})
+    @F.arrow_udf("struct<label string, score double>")
+    def predicted(texts: pa.Array) -> pa.Array:
+        labels, scores = [np.empty(0, np.int64)], [np.empty(0)]
+        for data, offsets in text_slices(texts):
+            mean = mean_probabilities(network, data, offsets)
+            labels.append(mean.argmax(axis=1))
+            scores.append(np.clip(mean.max(axis=1), 0, 1))
+        names = pa.array(network.labels, pa.string()).take(pa.array(np.concatenate(labels)))
+        return pa.StructArray.from_arrays([names, pa.array(np.concatenate(scores), pa.float64())], ["label", "score"])
 
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     return F.when(has_letter, predicted(text)).otherwise(undetermined)
@@ -226,13 +231,18 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """Drop documents that :func:`language` gives no language, whatever the score of the others.
+    """Drop documents that :func:`language` gives no language, and label those without a ``lang``.
 
-    Columns are unchanged. Labels are learnt from the documents' own ``lang``
-    values; where there are none, only texts without a letter go.
+    Documents keep the ``lang`` they have; the others get the predicted one. Labels are
+    learnt from the documents' own values; where there are none, ``lang`` stays NULL
+    and only texts without a letter go.
     """
     ship_code(docs.sparkSession)
     network = learn(docs)
     if network is None:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    return docs.where(language(F.col("text"), network)["label"] != UNDETERMINED)
+    held = docs.select(F.struct(*docs.columns).alias("row"), language(F.col("text"), network)["label"].alias("found"))
+    row = F.col("row")
+    return held.where(F.col("found") != UNDETERMINED).select(
+        *[F.coalesce(row[c], F.col("found")).alias(c) if c == "lang" else row[c].alias(c) for c in docs.columns]
+    )

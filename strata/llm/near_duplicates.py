@@ -8,17 +8,17 @@ that agree on a band of coordinates are compared on their full shingle sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.context import run_folder, ship_code
-from strata.llm.batches import flat_bytes, mixed, shingles, word_hashes
+from strata.llm.batches import list_array, mixed, shingles, text_slices, word_hashes
 
 #: Places on the ring.
 PLACES = 1 << 18
@@ -55,23 +55,25 @@ def signature_bands(shingle_set: np.ndarray, bands: int, rows: int) -> np.ndarra
     return key.view(np.int64)
 
 
-def _sets(texts: pd.Series, width: int) -> list[np.ndarray]:
-    data, offsets = flat_bytes(pa.array(texts, pa.large_string(), from_pandas=True))
-    words, at = word_hashes(data, offsets)
-    return [shingles(words[a:b], width) for a, b in zip(at[:-1], at[1:], strict=True)]
+def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    for data, offsets in text_slices(texts):
+        words, at = word_hashes(data, offsets)
+        for a, b in zip(at[:-1], at[1:], strict=True):
+            yield shingles(words[a:b], width)
 
 
 def sketch(text: Column, width: int) -> Column:
     """``struct<n_shingles, set_key, bands>`` with coarse bands; the key tells equal shingle sets."""
 
-    @F.pandas_udf("struct<n_shingles long, set_key binary, bands array<long>>")
-    def sketched(texts: pd.Series) -> pd.DataFrame:
-        found = _sets(texts, width)
-        return pd.DataFrame({
-            "n_shingles": [len(x) for x in found],
-            "set_key": [blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in found],
-            "bands": [signature_bands(x, *COARSE) if len(x) else None for x in found],
-        })
+    @F.arrow_udf("struct<n_shingles long, set_key binary, bands array<long>>")
+    def sketched(texts: pa.Array) -> pa.Array:
+        sizes, keys, bands = [], [], []
+        for x in _sets(texts, width):
+            sizes.append(len(x))
+            keys.append(blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None)
+            bands.append(signature_bands(x, *COARSE) if len(x) else x)
+        columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), list_array(bands)]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "set_key", "bands"])
 
     return sketched(text)
 
@@ -79,13 +81,11 @@ def sketch(text: Column, width: int) -> Column:
 def full_set(text: Column, width: int) -> Column:
     """``struct<shingles, bands>``: all distinct shingles as sorted hashes, and the fine bands."""
 
-    @F.pandas_udf("struct<shingles array<long>, bands array<long>>")
-    def hashed(texts: pd.Series) -> pd.DataFrame:
-        found = _sets(texts, width)
-        return pd.DataFrame({
-            "shingles": [x.view(np.int64) for x in found],
-            "bands": [signature_bands(x, *FINE) for x in found],
-        })
+    @F.arrow_udf("struct<shingles array<long>, bands array<long>>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        found = [*_sets(texts, width)]
+        columns = [list_array(found), list_array([signature_bands(x, *FINE) for x in found])]
+        return pa.StructArray.from_arrays(columns, ["shingles", "bands"])
 
     return hashed(text)
 

@@ -13,16 +13,16 @@ are still in different components are compared further.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.context import ship_code
-from strata.llm.batches import flat_bytes, shingles, word_hashes
+from strata.llm.batches import list_array, shingles, text_slices, word_hashes
 from strata.llm.near_duplicates import components, stars, stored
 
 #: Groups that the others of a prefix n-gram are compared with, for each turn.
@@ -34,10 +34,11 @@ def spare(n: Column | int, percent: int) -> Column | int:
     return F.floor((100 - percent) * n / 100).cast("int") if isinstance(n, Column) else (100 - percent) * n // 100
 
 
-def _sets(texts: pd.Series, width: int) -> list[np.ndarray]:
-    data, offsets = flat_bytes(pa.array(texts, pa.large_string(), from_pandas=True))
-    words, at = word_hashes(data, offsets)
-    return [shingles(words[a:b], width) for a, b in zip(at[:-1], at[1:], strict=True)]
+def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    for data, offsets in text_slices(texts):
+        words, at = word_hashes(data, offsets)
+        for a, b in zip(at[:-1], at[1:], strict=True):
+            yield shingles(words[a:b], width)
 
 
 def outline(text: Column, width: int, percent: int) -> Column:
@@ -46,14 +47,14 @@ def outline(text: Column, width: int, percent: int) -> Column:
     A similar set lacks at most ``spare`` of them, which is less than half.
     """
 
-    @F.pandas_udf("struct<n long, set_key binary, head array<long>>")
-    def outlined(texts: pd.Series) -> pd.DataFrame:
-        found = _sets(texts, width)
-        return pd.DataFrame({
-            "n": [len(x) for x in found],
-            "set_key": [blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in found],
-            "head": [x[: 2 * spare(len(x), percent) + 1].view(np.int64) for x in found],
-        })
+    @F.arrow_udf("struct<n long, set_key binary, head array<long>>")
+    def outlined(texts: pa.Array) -> pa.Array:
+        sizes, keys, heads = [], [], []
+        for x in _sets(texts, width):
+            sizes.append(len(x))
+            keys.append(blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None)
+            heads.append(x[: 2 * spare(len(x), percent) + 1].copy())
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), list_array(heads)], ["n", "set_key", "head"])
 
     return outlined(text)
 
@@ -61,9 +62,9 @@ def outline(text: Column, width: int, percent: int) -> Column:
 def ngram_sets(text: Column, width: int) -> Column:
     """The distinct n-grams of a text as sorted hashes."""
 
-    @F.pandas_udf("array<long>")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([x.view(np.int64) for x in _sets(texts, width)])
+    @F.arrow_udf("array<long>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return list_array([*_sets(texts, width)])
 
     return hashed(text)
 

@@ -13,13 +13,12 @@ import heapq
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.context import ship_code
-from strata.llm.batches import flat_bytes
+from strata.llm.batches import flat_bytes, text_slices
 
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
@@ -297,19 +296,14 @@ def encoded(text: Column, vocabulary: PieceVocabulary) -> Column:
     NULL counts as an empty text, which has only the begin and end marks.
     """
 
-    @F.pandas_udf("struct<ids binary, decoded string>")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        data, offsets = flat_bytes(pa.array(texts, pa.large_string(), from_pandas=True))
-        ids, decoded, row = [], [], 0
-        while row < len(texts):
-            stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK)))
-            stop = min(stop, len(texts))
-            part = offsets[row : stop + 1]
-            for x in encode_texts(vocabulary, data[part[0] : part[-1]], part - part[0]):
+    @F.arrow_udf("struct<ids binary, decoded string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids, decoded = [], []
+        for data, offsets in text_slices(texts, BLOCK):
+            for x in encode_texts(vocabulary, data, offsets):
                 ids.append(x.tobytes())
                 decoded.append(decode_ids(vocabulary, x.astype(np.int64)))
-            row = stop
-        return pd.DataFrame({"ids": ids, "decoded": decoded})
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return both(F.replace(text, F.lit(SPACE), F.lit(" ")))
 

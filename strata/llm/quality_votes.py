@@ -10,13 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.context import ship_code
-from strata.llm.batches import flat_bytes
+from strata.llm.batches import flat_bytes, text_slices
 from strata.llm.language_id import held_out
 
 #: Features are counts of pairs of neighbouring bytes, hashed into this many columns.
@@ -38,11 +37,13 @@ class Neighbours:
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """Share of label 1 among the nearest labelled vectors, weighted by cosine."""
-        products = _unit(_weighted(counts, self.weights) @ self.directions) @ self.vectors.T
+        located = _unit(_weighted(counts, self.weights) @ self.directions)
+        products = located @ self.vectors.T
         k = min(NEIGHBOURS, products.shape[1])
         near = np.argpartition(-products, k - 1, axis=1)[:, :k]
-        vote = np.maximum(np.take_along_axis(products, near, 1), 1e-6) ** 8
-        return (vote * self.labels[near]).sum(axis=1) / vote.sum(axis=1)
+        vote = np.maximum(np.take_along_axis(products, near, 1), 1e-6).astype(np.float64) ** 8
+        # a text without features is near to none
+        return np.where(located.any(axis=1), (vote * self.labels[near]).sum(axis=1) / vote.sum(axis=1), self.labels.mean())
 
 
 def pair_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -105,14 +106,14 @@ def quality(text: Column, neighbours: Neighbours | None) -> Column:
     if neighbours is None:
         return F.lit(0.5)
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        data, offsets = flat_bytes(pa.array(texts, pa.large_string(), from_pandas=True))
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
         out = [np.empty(0)]
-        for k in range(0, len(texts), BLOCK):
-            part = offsets[k : k + BLOCK + 1]
-            out.append(neighbours.scores(pair_counts(data[part[0] : part[-1]], part - part[0])))
-        return pd.Series(np.clip(np.concatenate(out), 0, 1).astype(float))
+        for data, offsets in text_slices(texts):
+            for k in range(0, len(offsets) - 1, BLOCK):
+                part = offsets[k : k + BLOCK + 1]
+                out.append(neighbours.scores(pair_counts(data[part[0] : part[-1]], part - part[0])))
+        return pa.array(np.clip(np.concatenate(out), 0, 1), pa.float64())
 
     return scored(text)
 

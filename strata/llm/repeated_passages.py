@@ -390,7 +390,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", hot
     docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     n_buckets = max(16, docs.count() // BUCKET_DOCS)
     shared = _shared(docs, n_buckets, hot_runs)
-    blocks = docs.withColumn("block", F.floor(F.col("id") / BLOCK_IDS).cast("long"))
+    blocks = docs.withColumn("block", F.shiftright("id", BLOCK_IDS.bit_length() - 1))
     hits = _dealt(blocks, shared, n_buckets).groupBy("bucket").applyInArrow(_found_earlier, ANSWER)
     return blocks.groupBy("block").cogroup(shared.union(hits).groupBy("block")).applyInArrow(
         _removed, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
