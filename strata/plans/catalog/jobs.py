@@ -60,9 +60,10 @@ def newest_landing(files: DataFrame) -> dt.datetime | None:
 def parse_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed files into envelope rows and rejected files.
 
-    Envelope rows keep each entity as its JSON text for now; a file whose
-    text is not a JSON array of envelopes with a type and a data list, or that
-    holds an envelope of an unknown type, is rejected with a reason.
+    Envelope rows keep each entity as its JSON text for now. A file whose text is
+    not a JSON array of envelopes with a type and a data list is rejected with a
+    reason. One that holds an envelope of an unknown type is reported too, but
+    its other envelopes are loaded.
     """
     distinct = files.select("source_file", "content").dropDuplicates(["source_file"])
     # from_json also takes a bare object for an array, and ignores text after the array
@@ -80,19 +81,22 @@ def parse_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(valid, F.lit("an envelope of an unknown type"))
         .otherwise(F.lit("not a JSON array of envelopes with type and data")).alias("reason"),
     )
-    envelopes = parsed.filter(valid & known).select("source_file", F.explode("envs").alias("e")).select(
+    envelopes = parsed.filter(valid).select("source_file", F.explode("envs").alias("e")).select(
         "source_file",
         F.col("e.type").alias("type"),
         F.col("e.data").alias("raw_data"),
         F.col("e.ttl").alias("ttl"),
         F.col("e.version").alias("version"),
         F.col("e.last_updated").alias("last_updated"),
-    )
+    ).filter(F.col("type").isin(*ENTITY_TYPES))
     return envelopes, rejected
 
 
 def typed_envelopes(envelopes: DataFrame, entity: str) -> DataFrame:
-    """Envelopes of one type with ``data`` parsed into entity records."""
+    """Envelopes of one type with ``data`` parsed into entity records.
+
+    ``raw_data`` keeps their JSON texts, with all fields, declared or not.
+    """
     schema = entity_schema(entity)
     return envelopes.filter(F.col("type") == F.lit(entity)).select(
         "source_file",
@@ -102,6 +106,7 @@ def typed_envelopes(envelopes: DataFrame, entity: str) -> DataFrame:
         "version",
         "last_updated",
         epoch_to_timestamp(F.col("last_updated")).alias("last_updated_ts"),
+        "raw_data",
     )
 
 
@@ -144,6 +149,9 @@ def touched_snapshots(warehouse: Warehouse, files: DataFrame, entity: str) -> Da
     return None if touched.isEmpty() else bronze.join(touched, "last_updated", "left_semi")
 
 
+SUMMARY = "source_file string, type string, ttl long, version double, last_updated double, last_updated_ts timestamp, records int"
+
+
 def bronze_summary(bronze: DataFrame) -> DataFrame:
     return bronze.select(
         "source_file", "type", "ttl", "version", "last_updated", "last_updated_ts",
@@ -155,10 +163,10 @@ def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every landed catalog file once into the per-type bronze tables."""
     wh = _warehouse(spark, "catalog-bronze")
     load_bronze(wh, read_catalog_files(spark, folder))
-    parts = [bronze_summary(wh.read("bronze", bronze_table(t))) for t in ENTITY_TYPES if wh.exists("bronze", bronze_table(t))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = spark.createDataFrame([], SUMMARY)
+    for entity in ENTITY_TYPES:
+        if wh.exists("bronze", bronze_table(entity)):
+            out = out.union(bronze_summary(wh.read("bronze", bronze_table(entity))))
     return out
 
 

@@ -91,8 +91,8 @@ def apply_day(warehouse: Warehouse, records: DataFrame, day: dt.date) -> DayResu
     """Validate, clean and store one load day's records (incremental form).
 
     Equal records count once; a repeated id with different records rejects
-    the day and writes nothing. Accepted rows are appended to history and
-    upserted into the current table by id.
+    the day and writes nothing. Accepted rows replace the day's history and are
+    merged into the current table by id; a day may come again or late.
     """
     batch = records.select(*RECORD_FIELDS).dropDuplicates().withColumn("load_date", F.lit(day))
     check = reject_conflicting_snapshots(batch, "load_date", "id", drop_null_keys=False)
@@ -100,9 +100,7 @@ def apply_day(warehouse: Warehouse, records: DataFrame, day: dt.date) -> DayResu
         log.warning("directory day %s rejected: an id has two different records", day)
         return DayResult(day, "rejected")
     cleaned = clean_records(check.accepted)
-    written = write_history_and_current(
-        warehouse, cleaned, HISTORY, CURRENT, "id", partition_by="date_ref_carga"
-    )
+    written = write_history_and_current(warehouse, cleaned, HISTORY, CURRENT, "id", "date_ref_carga")
     return DayResult(day, "applied" if written else "empty")
 
 
@@ -161,18 +159,22 @@ def type_matrix_of(table: DataFrame, as_of: dt.date) -> DataFrame:
 
     The type columns are the values present (sorted, a NULL type last as
     ``null``); missing counts are 0, and the NULL-country row keeps ``Total``
-    with NULL cells. Largest country first.
+    with NULL cells. A type named like one of the other columns gets ``_type``
+    after its name. Largest country first.
     """
     values = pivot_values(table, "brewery_type")
     totals = table.groupBy("country").agg(F.count(F.lit(1)).alias("Total"))
-    grid = pivot_count(table.filter(F.col("country").isNotNull()), "country", "brewery_type", values)
-    type_cols = [c for c in grid.columns if c != "country"]
+    # cleaned types are trimmed, so none is named like this
+    row = " country"
+    grid = pivot_count(table.filter(F.col("country").isNotNull()).select(F.col("country").alias(row), "brewery_type"), row, "brewery_type", values)
+    kept = {c: f"{c}_type" if c in ("country", "total", "dat_ref_carga") else c for c in grid.columns if c != row}
+    counts = grid.select(row, F.struct(*[F.col(f"`{c}`").cast("long").alias(name) for c, name in kept.items()]).alias("types")) if kept else grid
     return (
-        totals.join(grid, "country", "left")
+        totals.join(counts, totals["country"] == counts[row], "left")
         .select(
             "country",
             F.col("Total").cast("long").alias("Total"),
-            *[F.col(f"`{c}`").cast("long").alias(c) for c in type_cols],
+            *[F.col("types")[name].alias(name) for name in kept.values()],
             F.lit(as_of).alias("dat_ref_carga"),
         )
         .orderBy(F.col("Total").desc(), F.col("country").asc_nulls_last())

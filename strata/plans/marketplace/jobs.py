@@ -24,6 +24,10 @@ from strata.plans.runner import run_steps
 from strata.sinks.warehouse import Warehouse
 
 
+#: Load date of a table that is loaded once; silver rows don't show it.
+ONLY_LOAD = dt.date(1970, 1, 1)
+
+
 def read_export(spark: SparkSession, folder: str, source: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{source}.parquet")
 
@@ -47,8 +51,7 @@ def _typed(spark: SparkSession, folder: str, source: str) -> DataFrame:
 
 def _silver_job(spark: SparkSession, folder: str, source: str) -> DataFrame:
     wh = _warehouse(spark, f"marketplace-silver-{source}")
-    as_of = newest_purchase_date(read_export(spark, folder, "mkt_orders"))
-    load_bronze_frames(wh, {source: read_export(spark, folder, source)}, as_of)
+    load_bronze_frames(wh, {source: read_export(spark, folder, source)}, ONLY_LOAD)
     return load_silver(wh, source)
 
 

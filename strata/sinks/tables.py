@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from strata.operators.upsert import check_source_keys, merge_newer, upsert_mapped
-from strata.sinks.warehouse import LAYERS, Warehouse, list_folders
+from strata.sinks.warehouse import LAYERS, Warehouse, list_folders, same_shape
 
 log = logging.getLogger(__name__)
 
@@ -80,20 +80,23 @@ def write_history_and_current(
     history: str,
     current: str,
     keys: str | list[str],
+    day_col: str,
     layer: str = "silver",
-    partition_by: list[str] | str | None = None,
 ) -> bool:
-    """Append one batch to a history table and upsert it into a current table.
+    """Store one day's batch in a history table and merge it into a current table.
 
+    The day's partition of the history is replaced, and a current row only gives way
+    to one of the same or a later day, so a day may be applied again or late.
     The batch is materialised once (checkpointed) because it feeds two
-    writes. An empty batch writes nothing and returns False.
+    writes; a key repeated with different rows fails before the first. An empty
+    batch writes nothing and returns False.
     """
     if batch.isEmpty():
         log.info("empty batch: nothing written to %s.%s / %s.%s", layer, history, layer, current)
         return False
-    stored = batch.checkpoint(eager=True)
-    warehouse.append(stored, layer, history, partition_by)
-    create_or_upsert(warehouse, stored, layer, current, keys, partition_by)
+    stored = check_source_keys(batch, keys).checkpoint(eager=True)
+    warehouse.overwrite_partitions(stored, layer, history, day_col)
+    merge_newer_into(warehouse, stored, layer, current, keys, day_col, partition_by=day_col)
     return True
 
 
@@ -102,8 +105,8 @@ def register_tables(warehouse: Warehouse) -> DataFrame:
 
     Creates each layer database when missing, registers each table and its
     partitions, and reports one row per folder: ``database``, ``table_name``,
-    ``registered``. Running it again adds partitions written since; a folder that cannot be
-    read as a table is reported and does not stop the others.
+    ``registered``. Running it again adds partitions written since and takes over a changed
+    schema; a folder that cannot be read as a table is reported and does not stop the others.
     """
     spark = warehouse.spark
     rows = []
@@ -115,10 +118,13 @@ def register_tables(warehouse: Warehouse) -> DataFrame:
         for table in tables:
             try:
                 name = f"`{layer}`.`{table}`"
-                if spark.catalog.tableExists(f"{layer}.{table}") and _location(spark, name) != _qualified(spark, warehouse.path(layer, table)):
-                    spark.sql(f"DROP TABLE {name}")
+                df = warehouse.read(layer, table)
+                if spark.catalog.tableExists(f"{layer}.{table}") and (
+                    _location(spark, name) != _qualified(spark, warehouse.path(layer, table))
+                    or not same_shape(spark.table(name).schema, df.schema)
+                ):
+                    spark.sql(f"DROP TABLE {name}")  # the entry only: the files belong to the warehouse
                 if not spark.catalog.tableExists(f"{layer}.{table}"):
-                    df = warehouse.read(layer, table)
                     parts = warehouse.partition_columns(layer, table)
                     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
                     partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""

@@ -100,7 +100,7 @@ def merge_schemas(old: T.StructType, new: T.StructType) -> T.StructType:
     return T.StructType(out)
 
 
-def _same_shape(a: T.StructType, b: T.StructType) -> bool:
+def same_shape(a: T.StructType, b: T.StructType) -> bool:
     """Schemas equal apart from nullability."""
 
     def strip(t: T.DataType) -> T.DataType:
@@ -221,7 +221,7 @@ class Warehouse:
         """
         parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
         old = self.schema(layer, table) if self.exists(layer, table) else None
-        if old is not None and not replace_schema and not _same_shape(old, _ordered(df, parts).schema):
+        if old is not None and not replace_schema and not same_shape(old, _ordered(df, parts).schema):
             raise SchemaMismatchError(
                 f"{layer}.{table}: new schema {df.schema.simpleString()} differs from "
                 f"{old.simpleString()}; pass replace_schema=True to replace it"
@@ -245,7 +245,7 @@ class Warehouse:
         old = self.schema(layer, table)
         parts = self.partition_columns(layer, table) or parts
         new = _ordered(df, parts).schema
-        if old is not None and not _same_shape(old, new):
+        if old is not None and not same_shape(old, new):
             if not merge_schema:
                 raise SchemaMismatchError(
                     f"{layer}.{table}: appended schema {new.simpleString()} differs from "
