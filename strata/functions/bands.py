@@ -30,12 +30,3 @@ def classify_bands(delay: Column | str, bands: list[tuple[int | None, str]] = PU
         cond = d.isNotNull() if upper is None else d <= F.lit(upper)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
-
-
-def bands_sql_case(delay_sql: str, bands: list[tuple[int | None, str]] = PUNCTUALITY_BANDS) -> str:
-    """The same chain as SQL text, for reference queries over the same data."""
-    parts = []
-    for upper, label in bands:
-        cond = f"{delay_sql} IS NOT NULL" if upper is None else f"{delay_sql} <= {upper}"
-        parts.append(f"WHEN {cond} THEN '{label}'")
-    return "CASE " + " ".join(parts) + " END"

@@ -55,22 +55,6 @@ def share_of_total(
     )
 
 
-def label_mix(df: DataFrame, group_col: str, label_col: str) -> DataFrame:
-    """Per group and label: rows, the group's rows, and the label's percentage.
-
-    Aggregates to one row per (group, label) before the per-group window.
-    """
-    counts = df.groupBy(group_col, label_col).agg(F.count(F.lit(1)).alias("label_rows"))
-    group_rows = F.sum("label_rows").over(Window.partitionBy(group_col))
-    return counts.select(
-        group_col,
-        label_col,
-        "label_rows",
-        group_rows.alias("group_rows"),
-        percent_half_up(F.col("label_rows"), group_rows).alias("share"),
-    )
-
-
 def collect_labels(mix: DataFrame, group_col: str, label_col: str = "label", share_col: str = "share") -> DataFrame:
     """Per group: ``[L1(p1%), L2(p2%)]`` by share descending, then label ascending,
     plus the group's labelled rows."""

@@ -148,10 +148,6 @@ def empty_bronze(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def silver_schema(spark: SparkSession, spec: FeedSpec) -> T.StructType:
-    return flatten(empty_bronze(spark), spec).schema
-
-
 def gold_schema(spark: SparkSession, spec: FeedSpec) -> T.StructType:
     return flatten(empty_bronze(spark), spec).select(*spec.gold_names).schema
 
