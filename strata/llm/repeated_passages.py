@@ -1,6 +1,6 @@
 """Remove passages that an earlier document already has, byte by byte.
 
-Equal strings of 50 bytes have the same smallest hash of eight neighbouring
+Equal strings of 50 bytes have the same smallest hash of 16 neighbouring
 bytes, so strings are dealt out by that anchor. Anchors that only one document
 has are dropped after a first pass over the hashes. For the others, suffix order
 and longest-previous-factor arrays tell which strings start in an earlier document.
@@ -24,8 +24,8 @@ from strata.llm.batches import CHUNK, flat_bytes
 from strata.llm.near_duplicates import stored
 
 LENGTH = 50
-#: Bytes of an anchor.
-ANCHOR = 8
+#: Bytes of an anchor: two words of eight. Shorter ones are shared by texts that have no string in common.
+ANCHOR = 16
 #: Documents with neighbouring ids that are handled together.
 BLOCK_IDS = 1024
 #: Documents whose anchors fill one bucket, about.
@@ -45,8 +45,12 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
         n = end - begin - LENGTH + 1
         if n > 0:
             part = np.ascontiguousarray(data[begin:end])
-            h = np.ndarray((len(part) - ANCHOR + 1,), "<u8", part, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
+            eight = np.ndarray((len(part) - 7,), "<u8", part, strides=(1,))
+            h = eight[:-8] * np.uint64(0x9E3779B97F4A7C15)
             h ^= h >> np.uint64(29)
+            h += eight[8:]
+            h *= np.uint64(0xD1342543DE82EF95)
+            h ^= h >> np.uint64(32)
             h *= np.uint64(0xBF58476D1CE4E5B9)
             span, width = LENGTH - ANCHOR + 1, 1
             while 2 * width <= span:
@@ -60,11 +64,17 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
             change[1:n] = (low[1:] != low[:-1]) | (rows[1:] != rows[:-1])
             first = np.flatnonzero(inside[:n] & (change[:n] | ~np.concatenate(([False], inside[: n - 1]))))
             last = np.flatnonzero(inside[:n] & (change[1:] | ~inside[1:]))
-            found.append((low[first], rows[first], first + begin, last + begin))
+            # the smallest hashes are small numbers; spread them again
+            found.append((low[first] * np.uint64(0x9E3779B97F4A7C15), rows[first], first + begin, last + begin))
         row = stop
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def bucket_of(anchor: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket of each anchor: equal shares of their range, in order."""
+    return ((anchor >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
+
+
 def _batch(ids: list, types: str, rows: list[tuple]) -> pa.RecordBatch:
     kinds = {"l": pa.int64(), "b": pa.binary()}
     columns = list(zip(*rows, strict=True)) if rows else [()] * len(types)
@@ -78,22 +88,27 @@ def _anchors(n_buckets: int):
         for batch in batches:
             ids = batch.column("id").to_numpy()
             anchor, row, _, _ = anchored_runs(*flat_bytes(batch.column("text")))
+            if not len(anchor):
+                continue
             block, place = np.divmod(ids[row], BLOCK_IDS)
-            bucket = (anchor % np.uint64(n_buckets)).astype(np.int64)
-            order = np.lexsort((place, anchor, block, bucket))
-            anchor, place, block, bucket = (x[order] for x in (anchor, place, block, bucket))
-            if len(anchor):
-                new = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1]))))
-                runs = np.diff(np.append(new, len(anchor)))
-                low, high = place[new], place[new + runs - 1]
-                anchor, block, bucket = (x[new] for x in (anchor, block, bucket))
-                cuts = np.flatnonzero((np.diff(block) != 0) | (np.diff(bucket) != 0)) + 1
-                cuts = [0, *cuts.tolist(), len(anchor)]
-                yield _batch(["bucket", "block", "anchors", "places", "spreads", "runs"], "llbbbb", [
-                    (int(bucket[a]), int(block[a]), anchor[a:b].tobytes(), low[a:b].astype(np.uint16).tobytes(),
-                     (high - low)[a:b].astype(np.uint16).tobytes(), runs[a:b].astype(np.uint32).tobytes())
-                    for a, b in zip(cuts[:-1], cuts[1:], strict=True)
-                ])
+            order = np.argsort(block, kind="stable")
+            for a, b in _spans(block[order]):
+                part = order[a:b]
+                order[a:b] = part[np.argsort(anchor[part])]
+            anchor, place, block = anchor[order], place[order].astype(np.uint16), block[order]
+            new = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1]))))
+            low = np.minimum.reduceat(place, new)
+            spread = np.maximum.reduceat(place, new) - low
+            runs = np.diff(np.append(new, len(anchor))).astype(np.uint32)
+            anchor, block = anchor[new], block[new]
+            bucket = bucket_of(anchor, n_buckets)
+            # anchors are in order within a block, and so are their buckets
+            cuts = np.flatnonzero((np.diff(block) != 0) | (np.diff(bucket) != 0)) + 1
+            cuts = [0, *cuts.tolist(), len(anchor)]
+            yield _batch(["bucket", "block", "anchors", "places", "spreads", "runs"], "llbbbb", [
+                (int(bucket[a]), int(block[a]), anchor[a:b].tobytes(), low[a:b].tobytes(), spread[a:b].tobytes(), runs[a:b].tobytes())
+                for a, b in zip(cuts[:-1], cuts[1:], strict=True)
+            ])
 
     return run
 
@@ -149,7 +164,7 @@ class _Block:
             np.sort(np.concatenate([np.empty(0, np.uint64), *[np.frombuffer(x, np.uint64) for x in answers.column(c).to_pylist() if x is not None]]))
             for c in ("anchors", "hot")
         )
-        anchor, row, first, last = anchored_runs(self.data, self.offsets) if len(known) else [np.empty(0, np.int64)] * 4
+        anchor, row, first, last = anchored_runs(self.data, self.offsets) if len(known) else [known, *[np.empty(0, np.int64)] * 3]
         if len(known):
             held = known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor
             anchor, row, first, last = anchor[held], row[held], first[held], last[held]
@@ -196,7 +211,7 @@ def _segments(n_buckets: int):
         block = _Block(docs, answers)
         number = int(block.ids[0] // BLOCK_IDS) if len(block.lead) else 0
         cool = np.flatnonzero(~block.hot)
-        bucket = (block.anchor[block.lead[cool]] % np.uint64(n_buckets)).astype(np.int64)
+        bucket = bucket_of(block.anchor[block.lead[cool]], n_buckets)
         order = np.argsort(bucket, kind="stable")
         rows = []
         for a, b in _spans(bucket[order]):
@@ -213,7 +228,7 @@ def _segments(n_buckets: int):
         digests = np.frombuffer(b"".join(
             blake2b(block.texts[k][i : i + LENGTH], digest_size=16).digest() for k, i in zip(segment[own], nth[own], strict=True)
         ), np.uint64).reshape(-1, 2)
-        bucket = (digests[:, 0] % np.uint64(n_buckets)).astype(np.int64)
+        bucket = bucket_of(digests[:, 0], n_buckets)
         order = np.argsort(bucket, kind="stable")
         for a, b in _spans(bucket[order]):
             part = order[a:b]
