@@ -296,14 +296,21 @@ def encoded(text: Column, vocabulary: PieceVocabulary) -> Column:
     NULL counts as an empty text, which has only the begin and end marks.
     """
 
+    kind = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
+
     @F.arrow_udf("struct<ids binary, decoded string>")
     def both(texts: pa.Array) -> pa.Array:
-        ids, decoded = [], []
+        # one array for each slice, so that only one slice's rows are Python objects at a time
+        done = []
         for data, offsets in text_slices(texts, BLOCK):
-            for x in encode_texts(vocabulary, data, offsets):
-                ids.append(x.tobytes())
-                decoded.append(decode_ids(vocabulary, x.astype(np.int64)))
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
+            ids = encode_texts(vocabulary, data, offsets)
+            decoded = [decode_ids(vocabulary, x.astype(np.int64)) for x in ids]
+            columns = [pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(decoded, pa.string())]
+            done.append(pa.StructArray.from_arrays(columns, ["ids", "decoded"]))
+        found = pa.chunked_array(done, kind).combine_chunks()
+        done.clear()
+        pa.default_memory_pool().release_unused()
+        return found
 
     return both(F.replace(text, F.lit(SPACE), F.lit(" ")))
 
