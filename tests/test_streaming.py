@@ -55,6 +55,23 @@ def test_ingest_restart_without_new_files_adds_nothing(spark, scratch):
     assert first == again == 1
 
 
+def test_files_are_listed_by_folder_not_one_task_each(spark, scratch):
+    landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for n in range(100):
+        land(landing, f"b_{n}.json", n, [bike("x", 1.0)])
+    with open(f"{landing}/beside.json", "w") as f:  # not in a feed's folder
+        f.write("[]")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.parallelize([0], 1).count()
+    start = 1 + max(s for j in tracker.getJobIdsForGroup(None) for s in tracker.getJobInfo(j).stageIds)
+    assert streaming.bikeshare_ingest(wh, landing, checkpoint).count() == 100
+    streaming.bikeshare_ingest(wh, landing, checkpoint)
+    stages = [tracker.getStageInfo(s) for s in range(start, start + 200)]
+    tasks = [s.numTasks for s in stages if s is not None]
+    assert tasks and max(tasks) < 50
+
+
 def test_late_conflict_withdraws_the_snapshot(spark, scratch):
     landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
     wh = Warehouse(spark, f"{scratch}/wh")
