@@ -10,12 +10,14 @@ and compacts the array, until no word has a pair left.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.context import ship_code
 from strata.llm.batches import flat_bytes, text_slices
@@ -24,8 +26,8 @@ SPACE = "▁"
 NONE = np.iinfo(np.int32).max
 #: Words with more characters are merged with a priority queue: they could need as many rounds.
 LONG_WORD = 2000
-#: Bytes of text encoded at a time.
-BLOCK = 1 << 21
+#: Bytes of text encoded and handed back at a time.
+BLOCK = 1 << 20
 
 
 @dataclass
@@ -290,45 +292,41 @@ def decode_ids(vocabulary: PieceVocabulary, ids: np.ndarray) -> str:
     return text.removeprefix(b" ").decode("utf-8", "replace")
 
 
-def encoded(text: Column, vocabulary: PieceVocabulary) -> Column:
-    """``struct<ids, decoded>``: token ids as little-endian unsigned 32-bit integers, and their text.
+def _encoded(vocabulary: PieceVocabulary, columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Set ``text`` to what its token ids decode to and append their number and the ids."""
 
-    NULL counts as an empty text, which has only the begin and end marks.
-    """
-
-    kind = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            # a slice leaves before the next is encoded, so that only one slice's tokens are held
+            for data, offsets in text_slices(batch.column("text"), BLOCK):
+                ids = encode_texts(vocabulary, data, offsets)
+                held = batch.slice(row, len(ids))
+                row += len(ids)
+                decoded = pa.array([decode_ids(vocabulary, x.astype(np.int64)) for x in ids], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [decoded if c == "text" else held.column(c) for c in columns]
+                    + [pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
+                    [*columns, "n_tokens", "token_ids"],
+                )
+            pa.default_memory_pool().release_unused()
 
-    @F.arrow_udf("struct<ids binary, decoded string>")
-    def both(texts: pa.Array) -> pa.Array:
-        # one array for each slice, so that only one slice's rows are Python objects at a time
-        done = []
-        for data, offsets in text_slices(texts, BLOCK):
-            ids = encode_texts(vocabulary, data, offsets)
-            decoded = [decode_ids(vocabulary, x.astype(np.int64)) for x in ids]
-            columns = [pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(decoded, pa.string())]
-            done.append(pa.StructArray.from_arrays(columns, ["ids", "decoded"]))
-        found = pa.chunked_array(done, kind).combine_chunks()
-        done.clear()
-        pa.default_memory_pool().release_unused()
-        return found
-
-    return both(F.replace(text, F.lit(SPACE), F.lit(" ")))
+    return encode
 
 
 def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids`` and set ``text`` to what the ids decode to.
 
-    Columns of these names are replaced; the other columns are unchanged.
+    ``token_ids`` holds little-endian unsigned 32-bit integers. NULL counts as an
+    empty text, which has only the begin and end marks. Columns of these names are
+    replaced; the other columns are unchanged.
     """
     ship_code(docs.sparkSession)
-    both = encoded(F.col("text"), PieceVocabulary.load(vocabulary_file))
     columns = [c for c in docs.columns if c not in ("n_tokens", "token_ids")]
-    held = docs.select(F.struct(*columns).alias("row"), both.alias("both"))
-    return held.select(
-        *[F.col("both.decoded").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns],
-        (F.length("both.ids") / 4).cast("long").alias("n_tokens"),
-        F.col("both.ids").alias("token_ids"),
-    )
+    spaced = F.replace("text", F.lit(SPACE), F.lit(" ")).alias("text")
+    texts = docs.select(*[spaced if c == "text" else F.col(f"`{c}`") for c in columns])
+    schema = T.StructType([*texts.schema.fields]).add("n_tokens", "long").add("token_ids", "binary")
+    return texts.mapInArrow(_encoded(PieceVocabulary.load(vocabulary_file), columns), schema)
 
 
 def token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
