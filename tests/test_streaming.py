@@ -72,6 +72,21 @@ def test_files_are_listed_by_folder_not_one_task_each(spark, scratch):
     assert tasks and max(tasks) < 50
 
 
+def test_current_state_lists_files_by_folder(spark, scratch):
+    landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for n in range(100):
+        land(landing, f"b_{n}.json", n, [bike("x", float(n))])
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.parallelize([0], 1).count()
+    start = 1 + max(s for j in tracker.getJobIdsForGroup(None) for s in tracker.getJobInfo(j).stageIds)
+    streaming.bikeshare_current_state(wh, landing, checkpoint, [BIKES])
+    assert [(r.bike_id, r.lat) for r in wh.read("gold", BIKES.gold_table).collect()] == [("x", 99.0)]
+    stages = [tracker.getStageInfo(s) for s in range(start, start + 200)]
+    tasks = [s.numTasks for s in stages if s is not None]
+    assert tasks and max(tasks) < 50
+
+
 def test_late_conflict_withdraws_the_snapshot(spark, scratch):
     landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
     wh = Warehouse(spark, f"{scratch}/wh")
